@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cleangate.plans.inputs import EmployeeInputs
 from cleangate.plans.quality import file_gate_verdicts, staged_files
+from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL
 from cleangate.rules import quote
 
 
@@ -112,3 +113,21 @@ def monthly_error_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("error_count").cast("bigint").alias("error_cells"))
         .withColumn("error_rate", (F.col("error_cells") / F.col("rows")).cast("double"))
     )
+
+
+# Reference SQL (DuckDB dialect).
+ATTRITION_BY_SEGMENT_SQL = (
+    f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}) SELECT CAST(grouping(Education, City, PaymentTier) AS INT) AS level, "
+    "Education, City, PaymentTier, CAST(count(*) AS BIGINT) AS employees, "
+    "CAST(count_if(LeaveOrNot = '1') AS BIGINT) AS leavers, count_if(LeaveOrNot = '1') / count(*) AS leave_rate "
+    "FROM n WHERE Education <> 'ERROR' AND City <> 'ERROR' AND PaymentTier <> 'ERROR' AND LeaveOrNot <> 'ERROR' "
+    "GROUP BY CUBE (Education, City, PaymentTier)"
+)
+
+JOINING_COHORTS_SQL = (
+    f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}), y AS (SELECT CAST(JoiningYear AS BIGINT) AS joining_year, "
+    "CAST(count(*) AS BIGINT) AS employees, CAST(count_if(LeaveOrNot = '1') AS BIGINT) AS leavers "
+    "FROM n WHERE JoiningYear <> 'ERROR' AND LeaveOrNot <> 'ERROR' GROUP BY 1) "
+    "SELECT joining_year, employees, leavers, leavers / employees AS leave_rate, "
+    "CAST(sum(employees) OVER (ORDER BY joining_year) AS BIGINT) AS cumulative_employees FROM y"
+)

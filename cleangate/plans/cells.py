@@ -16,7 +16,8 @@ from cleangate.functions import (
     flag_outside_domain,
     fold_accents,
 )
-from cleangate.plans.inputs import RECORD_KEYS, REVISED_RULE_SET, EmployeeInputs
+from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL, RECORD_KEYS, REVISED_RULE_SET, EmployeeInputs
+from cleangate.rules import EMPLOYEE_COLUMNS
 from cleangate.rules import CATEGORICAL, INTEGER, TEXT, quote
 from cleangate.sources.tables import read_table
 
@@ -121,3 +122,17 @@ def clean_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     docs = read_table(spark, tables_dir, "documents")
     return docs.select("doc_id", fold_accents(clean_text("text")).alias("text"))
+
+
+# Reference SQL (DuckDB dialect).
+NORMALIZED_TABLE_SQL = f"SELECT {', '.join(EMPLOYEE_COLUMNS)} FROM ({NORMALIZED_EMPLOYEES_SQL})"
+
+CLEAN_TEXT_SQL = "SELECT file_id, line_no, " + ", ".join(
+    f"regexp_replace(trim({c}, ' '), '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g') AS {c}"
+    for c in ("Education", "City", "EverBenched")
+) + " FROM raw_employees"
+
+EXTRACT_DIGITS_SQL = "SELECT file_id, line_no, " + ", ".join(
+    f"regexp_replace({c}, '[^0-9]', '', 'g') AS {c}"
+    for c in ("JoiningYear", "PaymentTier", "Age", "ExperienceInCurrentDomain")
+) + " FROM raw_employees"

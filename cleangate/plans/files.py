@@ -221,3 +221,37 @@ def seen_before_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.count_if(F.coalesce(F.col("_seen"), F.lit(False))).cast("bigint").alias("seen_rows_approx"),
     )
+
+
+# Reference SQL (DuckDB dialect).
+LATEST_DELIVERY_PER_BATCH_SQL = (
+    "SELECT source_system, batch_date, arg_max(file_id, (delivered_at, file_id)) AS file_id, "
+    "CAST(count(*) AS BIGINT) AS deliveries, CAST(count(*) - 1 AS BIGINT) AS superseded "
+    "FROM landing_files WHERE channel = 'staged' GROUP BY source_system, batch_date"
+)
+
+_LAST_ATTEMPT_SQL = (
+    "SELECT file_id, CAST(count(*) AS BIGINT) AS attempts, min(started_at) AS first_started_at, "
+    "max(started_at) AS last_started_at, CAST(count_if(finished_at IS NULL) AS BIGINT) AS stopped_runs, "
+    "bool_or(coalesce(outcome = 'published', false)) AS published, "
+    "arg_max(CASE WHEN finished_at IS NOT NULL THEN outcome END, (started_at, run_id)) AS last_outcome "
+    "FROM load_log GROUP BY file_id"
+)
+
+LOAD_ATTEMPT_HISTORY_SQL = _LAST_ATTEMPT_SQL
+
+PENDING_FILES_SQL = (
+    f"WITH a AS ({_LAST_ATTEMPT_SQL}) SELECT f.file_id, CAST(coalesce(a.attempts, 0) AS BIGINT) AS attempts, "
+    "a.last_started_at, a.last_outcome FROM landing_files f LEFT JOIN a USING (file_id) "
+    "WHERE f.channel = 'staged' AND NOT coalesce(a.published, false)"
+)
+
+DECLARED_COUNT_MISMATCH_SQL = (
+    "WITH c AS (SELECT file_id, 'staged' AS channel, count(DISTINCT line_no) AS actual FROM raw_employees "
+    "GROUP BY file_id UNION ALL SELECT file_id, 'wide', count(*) FROM wide_extract GROUP BY file_id) "
+    "SELECT f.file_id, f.channel, f.declared_rows, CAST(coalesce(c.actual, 0) AS BIGINT) AS actual_rows, "
+    "CAST(coalesce(c.actual, 0) - f.declared_rows AS BIGINT) AS difference "
+    "FROM landing_files f LEFT JOIN c ON c.file_id = f.file_id AND c.channel = f.channel "
+    "WHERE f.channel IN ('staged', 'wide') AND f.declared_rows IS NOT NULL "
+    "AND coalesce(c.actual, 0) <> f.declared_rows"
+)

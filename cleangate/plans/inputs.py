@@ -58,3 +58,60 @@ class EmployeeInputs:
 
 def employee_attribute_columns() -> list[str]:
     return list(EMPLOYEE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) of the shipped rule set over raw_employees,
+# used as an independent statement of what normalization returns.  Tokens
+# and domains are read from the token_lists and column_rules tables.
+_INVALID = "(SELECT token FROM token_lists WHERE list_name = 'invalid')"
+_CLEAN = "regexp_replace(trim({c}, ' '), '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g')"
+_FOLD = "translate({v}, 'áéíóúÁÉÍÓÚ', 'aeiouAEIOU')"
+
+
+def _text_sql(c: str) -> str:
+    v = _FOLD.format(v=_CLEAN.format(c=c))
+    return f"CASE WHEN {v} IS NULL OR {v} = '' OR {v} IN {_INVALID} THEN 'ERROR' ELSE {v} END"
+
+
+def _int_sql(c: str) -> str:
+    r = f"trim({c}, ' ')"
+    d = f"regexp_replace({r}, '[^0-9]', '', 'g')"
+    return (
+        f"CASE WHEN {r} IS NULL OR {r} = '' OR {r} IN {_INVALID} OR {d} = '' THEN 'ERROR' "
+        f"ELSE coalesce(CAST(TRY_CAST({d} AS INTEGER) AS VARCHAR), 'ERROR') END"
+    )
+
+
+def _cat_sql(c: str) -> str:
+    v = _CLEAN.format(c=c)
+    allowed = (
+        "(SELECT unnest(allowed_values) FROM column_rules "
+        f"WHERE rule_set = 'employee_v1' AND column_name = '{c}')"
+    )
+    return f"CASE WHEN {v} IN {allowed} AND {v} NOT IN {_INVALID} AND {v} <> '' THEN {v} ELSE 'ERROR' END"
+
+
+_KIND_SQL = {
+    "Education": _text_sql,
+    "City": _text_sql,
+    "EverBenched": _text_sql,
+    "JoiningYear": _int_sql,
+    "PaymentTier": _int_sql,
+    "Age": _int_sql,
+    "ExperienceInCurrentDomain": _int_sql,
+    "Gender": _cat_sql,
+    "LeaveOrNot": _cat_sql,
+}
+
+NORMALIZED_EMPLOYEES_SQL = (
+    "SELECT file_id, line_no, "
+    + ", ".join(f"{_KIND_SQL[c](c)} AS {c}" for c in EMPLOYEE_COLUMNS)
+    + " FROM raw_employees"
+)
+
+# The same, with each raw value kept beside its normalized value as raw_<name>.
+RAW_AND_NORMALIZED_EMPLOYEES_SQL = (
+    "SELECT file_id, line_no, "
+    + ", ".join(f"{_KIND_SQL[c](c)} AS {c}, {c} AS raw_{c}" for c in EMPLOYEE_COLUMNS)
+    + " FROM raw_employees"
+)

@@ -15,8 +15,13 @@ from cleangate.operators.gate import (
 )
 from cleangate.operators.normalize import normalize_table
 from cleangate.operators.profile import count_cells
-from cleangate.plans.inputs import RECORD_KEYS, EmployeeInputs
-from cleangate.rules import quote
+from cleangate.plans.inputs import (
+    NORMALIZED_EMPLOYEES_SQL,
+    RAW_AND_NORMALIZED_EMPLOYEES_SQL,
+    RECORD_KEYS,
+    EmployeeInputs,
+)
+from cleangate.rules import EMPLOYEE_COLUMNS, quote
 
 
 def staged_files(inputs: EmployeeInputs) -> DataFrame:
@@ -219,3 +224,44 @@ __all__ = [
     "null_profile",
     "sentinel_profile",
 ]
+
+
+# Reference SQL (DuckDB dialect) for the exact reports above.
+
+_NULL_LIKE = "(SELECT token FROM token_lists WHERE list_name = 'null_like')"
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} IS NULL OR {c} IN {_NULL_LIKE}) AS BIGINT) AS null_count "
+    "FROM raw_employees"
+    for c in EMPLOYEE_COLUMNS
+)
+
+SENTINEL_PROFILE_SQL = f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if({c} = 'ERROR') AS BIGINT) AS error_count FROM n"
+    for c in EMPLOYEE_COLUMNS
+)
+
+DUPLICATE_COUNT_SQL = (
+    f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}), "
+    f"d AS (SELECT {', '.join(EMPLOYEE_COLUMNS)}, count(*) AS w FROM n GROUP BY ALL) "
+    "SELECT CAST(coalesce(sum(w), 0) AS BIGINT) AS total_rows, CAST(count(*) AS BIGINT) AS distinct_rows, "
+    "CAST(coalesce(sum(w), 0) - count(*) AS BIGINT) AS duplicate_rows FROM d"
+)
+
+EMPTY_CHECK_SQL = (
+    "SELECT f.file_id, NOT EXISTS (SELECT 1 FROM raw_employees r WHERE r.file_id = f.file_id) AS is_empty "
+    "FROM landing_files f WHERE f.channel = 'staged'"
+)
+
+FILE_QUALITY_PROFILE_SQL = f"WITH n AS ({RAW_AND_NORMALIZED_EMPLOYEES_SQL}) " + " UNION ALL ".join(
+    f"SELECT file_id, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count_if(raw_{c} IS NULL OR raw_{c} IN {_NULL_LIKE}) AS BIGINT) AS null_like_raw, "
+    f"CAST(count_if({c} = 'ERROR') AS BIGINT) AS error_after, "
+    f"count_if({c} = 'ERROR') / count(*) AS error_rate FROM n GROUP BY file_id"
+    for c in EMPLOYEE_COLUMNS
+)
+
+EXACT_REPEATED_RECORDS_SQL = (
+    "SELECT file_id, line_no, CAST(count(*) AS BIGINT) AS copies FROM raw_employees "
+    "GROUP BY ALL HAVING count(*) > 1"
+).replace("GROUP BY ALL", "GROUP BY file_id, line_no, " + ", ".join(EMPLOYEE_COLUMNS))

@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from cleangate.functions.normalize import positive_int_digits
 from cleangate.operators.profile import unpivot_cells
 from cleangate.operators.topk import top_k_per_group
-from cleangate.plans.inputs import RECORD_KEYS, EmployeeInputs
-from cleangate.rules import INTEGER, TEXT, quote
+from cleangate.plans.inputs import (
+    NORMALIZED_EMPLOYEES_SQL,
+    RAW_AND_NORMALIZED_EMPLOYEES_SQL,
+    RECORD_KEYS,
+    EmployeeInputs,
+)
+from cleangate.rules import EMPLOYEE_COLUMNS, INTEGER, TEXT, quote
 
 # Invisible and non-ASCII space characters that cleaning does not touch.
 ODD_SPACES = "[\\u00A0\\u1680\\u2000-\\u200B\\u202F\\u205F\\u3000\\uFEFF]"
@@ -241,3 +246,32 @@ def typed_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
         exprs.append((v.cast("int") if c in int_columns else v).alias(c))
     valid = F.size(error_columns(inputs)) == 0
     return norm.select("file_id", "line_no", *exprs, valid.alias("valid"))
+
+
+# Reference SQL (DuckDB dialect).
+INVALID_VALUE_CATALOG_SQL = f"WITH n AS ({RAW_AND_NORMALIZED_EMPLOYEES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, raw_{c} AS raw_value, CAST(count(*) AS BIGINT) AS cells "
+    f"FROM n WHERE {c} = 'ERROR' GROUP BY raw_{c}"
+    for c in EMPLOYEE_COLUMNS
+)
+
+COLUMN_VALUE_FREQUENCIES_SQL = f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, CAST(count(*) AS BIGINT) AS cells FROM n GROUP BY {c}"
+    for c in EMPLOYEE_COLUMNS
+)
+
+VALUE_LENGTH_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS non_null, "
+    f"CAST(count_if({c} = '') AS BIGINT) AS empty, CAST(min(length({c})) AS INT) AS min_length, "
+    f"CAST(max(length({c})) AS INT) AS max_length, CAST(avg(length({c})) AS DOUBLE) AS avg_length "
+    "FROM raw_employees"
+    for c in EMPLOYEE_COLUMNS
+)
+
+ROW_ERROR_FLAGS_SQL = (
+    f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}) SELECT file_id, line_no, list_filter(["
+    + ", ".join(f"CASE WHEN {c} = 'ERROR' THEN '{c}' END" for c in EMPLOYEE_COLUMNS)
+    + "], lambda x: x IS NOT NULL) AS error_columns, CAST(" + " + ".join(
+        f"CAST({c} = 'ERROR' AS INT)" for c in EMPLOYEE_COLUMNS
+    ) + " AS INT) AS error_count FROM n"
+)
