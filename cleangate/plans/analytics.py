@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleangate.plans.inputs import EmployeeInputs
-from cleangate.plans.quality import file_gate_verdicts, staged_files
+from cleangate.plans.quality import FILE_VERDICTS_SQL, file_gate_verdicts, staged_files
 from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL
-from cleangate.rules import quote
+from cleangate.rules import EMPLOYEE_COLUMNS, quote
 
 
 def _usable(inputs: EmployeeInputs, columns: list[str]) -> DataFrame:
@@ -131,3 +131,18 @@ JOINING_COHORTS_SQL = (
     "SELECT joining_year, employees, leavers, leavers / employees AS leave_rate, "
     "CAST(sum(employees) OVER (ORDER BY joining_year) AS BIGINT) AS cumulative_employees FROM y"
 )
+
+SOURCE_REJECT_RATES_SQL = (
+    f"WITH v AS ({FILE_VERDICTS_SQL}), f AS (SELECT file_id, source_system FROM landing_files WHERE channel = 'staged') "
+    "SELECT source_system, reason, CAST(count(*) AS BIGINT) AS files, "
+    "count(*) / sum(count(*)) OVER (PARTITION BY source_system) AS share "
+    "FROM f JOIN v USING (file_id) GROUP BY source_system, reason"
+)
+
+MONTHLY_ERROR_TREND_SQL = f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}), m AS (SELECT n.*, strftime(l.batch_date, '%Y-%m') AS month " + (
+    "FROM n JOIN landing_files l USING (file_id)) "
+) + " UNION ALL ".join(
+    f"SELECT month, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows, CAST(count_if({c} = 'ERROR') AS BIGINT) "
+    f"AS error_cells, count_if({c} = 'ERROR') / count(*) AS error_rate FROM m GROUP BY month"
+    for c in EMPLOYEE_COLUMNS
+)

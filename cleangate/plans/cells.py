@@ -16,7 +16,13 @@ from cleangate.functions import (
     flag_outside_domain,
     fold_accents,
 )
-from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL, RECORD_KEYS, REVISED_RULE_SET, EmployeeInputs
+from cleangate.plans.inputs import (
+    NORMALIZED_EMPLOYEES_SQL,
+    RECORD_KEYS,
+    REVISED_NORMALIZED_SQL,
+    REVISED_RULE_SET,
+    EmployeeInputs,
+)
 from cleangate.rules import EMPLOYEE_COLUMNS
 from cleangate.rules import CATEGORICAL, INTEGER, TEXT, quote
 from cleangate.sources.tables import read_table
@@ -136,3 +142,32 @@ EXTRACT_DIGITS_SQL = "SELECT file_id, line_no, " + ", ".join(
     f"regexp_replace({c}, '[^0-9]', '', 'g') AS {c}"
     for c in ("JoiningYear", "PaymentTier", "Age", "ExperienceInCurrentDomain")
 ) + " FROM raw_employees"
+
+_TEXT = ("Education", "City", "EverBenched")
+_INTEGER = ("JoiningYear", "PaymentTier", "Age", "ExperienceInCurrentDomain")
+_CATEGORICAL = ("Gender", "LeaveOrNot")
+_CLEAN_SQL = "regexp_replace(trim({c}, ' '), '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g')"
+_INVALID_SQL = "(SELECT token FROM token_lists WHERE list_name = 'invalid')"
+
+FOLD_ACCENTS_SQL = "SELECT file_id, line_no, " + ", ".join(
+    f"translate({_CLEAN_SQL.format(c=c)}, 'áéíóúÁÉÍÓÚ', 'aeiouAEIOU') AS {c}" for c in _TEXT
+) + " FROM raw_employees"
+
+FLAG_INVALID_SQL = "SELECT file_id, line_no, " + ", ".join(
+    f"CASE WHEN {c} IS NULL OR {c} = '' OR {c} IN {_INVALID_SQL} THEN 'ERROR' ELSE {c} END AS {c}" for c in _TEXT
+) + " FROM raw_employees"
+
+FLAG_OUTSIDE_DOMAIN_SQL = "SELECT file_id, line_no, " + ", ".join(
+    f"CASE WHEN {c} IN (SELECT unnest(allowed_values) FROM column_rules WHERE rule_set = 'employee_v1' "
+    f"AND column_name = '{c}') THEN {c} ELSE 'ERROR' END AS {c}"
+    for c in _CATEGORICAL
+) + " FROM raw_employees"
+
+NORMALIZE_TEXT_SQL = f"SELECT file_id, line_no, {', '.join(_TEXT)} FROM ({NORMALIZED_EMPLOYEES_SQL})"
+NORMALIZE_CATEGORICAL_SQL = f"SELECT file_id, line_no, {', '.join(_CATEGORICAL)} FROM ({NORMALIZED_EMPLOYEES_SQL})"
+NORMALIZE_POSITIVE_INT_SQL = f"SELECT file_id, line_no, {', '.join(_INTEGER)} FROM ({NORMALIZED_EMPLOYEES_SQL})"
+NORMALIZE_BY_RULE_SET_SQL = REVISED_NORMALIZED_SQL
+
+DOCUMENT_TEXT_CLEANUP_SQL = (
+    f"SELECT doc_id, translate({_CLEAN_SQL.format(c='text')}, 'áéíóúÁÉÍÓÚ', 'aeiouAEIOU') AS text FROM documents"
+)

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleangate.plans.inputs import EmployeeInputs
+from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL, EmployeeInputs
 from cleangate.plans.quality import staged_files
-from cleangate.rules import quote
+from cleangate.rules import EMPLOYEE_COLUMNS, quote
 from cleangate.sources.tables import read_table
 
 
@@ -149,10 +149,14 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("file_id", "original_file_id", "elements", (F.col("file_name") == F.col("original_name")).alias("same_name"))
     )
     # Exact check: every element of the candidate is present in the original.
-    cand_elems = elements.join(candidates.select("file_id", "original_file_id"), "file_id")
-    orig_elems = elements.withColumnRenamed("file_id", "original_file_id")
+    # Raw values may be NULL, and a NULL matches a NULL (null-safe keys).
+    cand_elems = elements.join(candidates.select("file_id", "original_file_id"), "file_id").alias("c")
+    orig_elems = elements.withColumnRenamed("file_id", "original_file_id").alias("o")
+    same = F.col("c.original_file_id") == F.col("o.original_file_id")
+    for c in element_cols:
+        same = same & F.col(f"c.{quote(c)}").eqNullSafe(F.col(f"o.{quote(c)}"))
     matched = (
-        cand_elems.join(orig_elems, ["original_file_id", *element_cols], "left_semi")
+        cand_elems.join(orig_elems, same, "left_semi")
         .groupBy("file_id")
         .agg(F.count(F.lit(1)).alias("matched"))
     )
@@ -255,3 +259,34 @@ DECLARED_COUNT_MISMATCH_SQL = (
     "WHERE f.channel IN ('staged', 'wide') AND f.declared_rows IS NOT NULL "
     "AND coalesce(c.actual, 0) <> f.declared_rows"
 )
+
+SNAPSHOT_DIFF_SQL = (
+    f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}), "
+    "f AS (SELECT file_id, lag(file_id) OVER (PARTITION BY source_system ORDER BY delivered_at, file_id) AS prev "
+    "FROM landing_files WHERE channel = 'staged'), "
+    f"b AS (SELECT file_id, {', '.join(EMPLOYEE_COLUMNS)}, count(*) AS k FROM n GROUP BY ALL), "
+    "cur AS (SELECT f.file_id, b.* EXCLUDE (file_id) FROM f JOIN b USING (file_id) WHERE f.prev IS NOT NULL), "
+    "prv AS (SELECT f.file_id, b.* EXCLUDE (file_id) FROM f JOIN b ON b.file_id = f.prev), "
+    "j AS (SELECT coalesce(cur.file_id, prv.file_id) AS file_id, coalesce(cur.k, 0) AS a, coalesce(prv.k, 0) AS p "
+    "FROM cur FULL JOIN prv ON cur.file_id = prv.file_id AND "
+    + " AND ".join(f"cur.{c} = prv.{c}" for c in EMPLOYEE_COLUMNS)
+    + ") SELECT f.file_id, f.prev AS previous_file_id, "
+    "CAST(coalesce(sum(greatest(a - p, 0)), 0) AS BIGINT) AS added, "
+    "CAST(coalesce(sum(greatest(p - a, 0)), 0) AS BIGINT) AS removed, "
+    "CAST(coalesce(sum(least(a, p)), 0) AS BIGINT) AS unchanged "
+    "FROM f LEFT JOIN j USING (file_id) WHERE f.prev IS NOT NULL GROUP BY f.file_id, f.prev"
+)
+
+# A file's content as one text: its distinct (line_no, nine raw values) rows as
+# JSON arrays, sorted and joined.
+REDELIVERED_FILES_SQL = (
+    "WITH e AS (SELECT DISTINCT file_id, to_json([CAST(line_no AS VARCHAR), "
+    + ", ".join(EMPLOYEE_COLUMNS)
+    + "]) AS element FROM raw_employees), "
+    "c AS (SELECT file_id, string_agg(element, chr(10) ORDER BY element) AS content FROM e GROUP BY file_id), "
+    "s AS (SELECT c.file_id, c.content, l.file_name, l.delivered_at FROM c JOIN landing_files l USING (file_id) "
+    "WHERE l.channel = 'staged'), "
+    "o AS (SELECT *, first_value(file_id) OVER w AS original_file_id, first_value(file_name) OVER w AS original_name "
+    "FROM s WINDOW w AS (PARTITION BY content ORDER BY delivered_at, file_id)) "
+    "SELECT file_id, original_file_id, file_name = original_name AS same_name FROM o WHERE file_id <> original_file_id"
+)

@@ -68,8 +68,10 @@ _CLEAN = "regexp_replace(trim({c}, ' '), '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g')"
 _FOLD = "translate({v}, 'áéíóúÁÉÍÓÚ', 'aeiouAEIOU')"
 
 
-def _text_sql(c: str) -> str:
-    v = _FOLD.format(v=_CLEAN.format(c=c))
+def _text_sql(c: str, fold: bool = True) -> str:
+    v = _CLEAN.format(c=c)
+    if fold:
+        v = _FOLD.format(v=v)
     return f"CASE WHEN {v} IS NULL OR {v} = '' OR {v} IN {_INVALID} THEN 'ERROR' ELSE {v} END"
 
 
@@ -82,11 +84,13 @@ def _int_sql(c: str) -> str:
     )
 
 
-def _cat_sql(c: str) -> str:
+def _cat_sql(c: str, rule_set: str = SHIPPED_RULE_SET, fold: bool = False) -> str:
     v = _CLEAN.format(c=c)
+    if fold:
+        v = _FOLD.format(v=v)
     allowed = (
         "(SELECT unnest(allowed_values) FROM column_rules "
-        f"WHERE rule_set = 'employee_v1' AND column_name = '{c}')"
+        f"WHERE rule_set = '{rule_set}' AND column_name = '{c}' AND rule_kind = 'categorical')"
     )
     return f"CASE WHEN {v} IN {allowed} AND {v} NOT IN {_INVALID} AND {v} <> '' THEN {v} ELSE 'ERROR' END"
 
@@ -115,3 +119,23 @@ RAW_AND_NORMALIZED_EMPLOYEES_SQL = (
     + ", ".join(f"{_KIND_SQL[c](c)} AS {c}, {c} AS raw_{c}" for c in EMPLOYEE_COLUMNS)
     + " FROM raw_employees"
 )
+
+# The revised rule set as its rule rows dispatch it: Age drops (its rule
+# names 'age'), EverBenched is text (text wins over categorical), Gender
+# folds before its domain check, Department and Shift are absent.
+REVISED_NORMALIZED_SQL = (
+    "SELECT "
+    + ", ".join(
+        [
+            f"{_text_sql('Education')} AS Education",
+            f"{_int_sql('JoiningYear')} AS JoiningYear",
+            f"{_text_sql('City')} AS City",
+            f"{_int_sql('PaymentTier')} AS PaymentTier",
+            f"{_cat_sql('Gender', REVISED_RULE_SET, fold=True)} AS Gender",
+            f"{_text_sql('EverBenched')} AS EverBenched",
+            f"{_int_sql('ExperienceInCurrentDomain')} AS ExperienceInCurrentDomain",
+            f"{_cat_sql('LeaveOrNot', REVISED_RULE_SET)} AS LeaveOrNot",
+        ]
+    )
+    + " FROM raw_employees"
+)

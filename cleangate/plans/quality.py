@@ -265,3 +265,78 @@ EXACT_REPEATED_RECORDS_SQL = (
     "SELECT file_id, line_no, CAST(count(*) AS BIGINT) AS copies FROM raw_employees "
     "GROUP BY ALL HAVING count(*) > 1"
 ).replace("GROUP BY ALL", "GROUP BY file_id, line_no, " + ", ".join(EMPLOYEE_COLUMNS))
+
+
+def _gate_checks_sql(by_file: bool) -> str:
+    """Every gate check as a row (ord, reason, column_name, violations, failed).
+
+    Per file when ``by_file``, else over the whole normalized table.
+    """
+    key = "file_id, " if by_file else ""
+    group = "GROUP BY file_id" if by_file else ""
+    counts = ", ".join(
+        f"count_if({c} IS NULL OR {c} IN {_NULL_LIKE}) AS n_{c}, count_if({c} = 'ERROR') AS e_{c}"
+        for c in EMPLOYEE_COLUMNS
+    )
+    distinct = (
+        f"(SELECT {key}count(*) AS distinct_rows FROM "
+        f"(SELECT DISTINCT {key}{', '.join(EMPLOYEE_COLUMNS)} FROM n) {group})"
+    )
+    join = "USING (file_id)" if by_file else "ON true"
+    checks = [
+        "SELECT {k}0 AS ord, 'empty' AS reason, NULL AS column_name, 0 AS violations, rows = 0 AS failed FROM p",
+        "SELECT {k}1, 'duplicates', NULL, rows - distinct_rows, rows > distinct_rows FROM p",
+    ]
+    for i, c in enumerate(EMPLOYEE_COLUMNS):
+        checks.append(f"SELECT {{k}}{2 + 2 * i}, 'null_like', '{c}', n_{c}, n_{c} > 0 FROM p")
+        checks.append(f"SELECT {{k}}{3 + 2 * i}, 'sentinel', '{c}', e_{c}, e_{c} > 0 FROM p")
+    union = " UNION ALL ".join(s.format(k=key) for s in checks)
+    return (
+        f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}), "
+        f"c AS (SELECT {key}count(*) AS rows, {counts} FROM n {group}), "
+        f"p AS (SELECT * FROM c JOIN {distinct} d {join}), "
+        f"checks AS ({union}) "
+    )
+
+
+QUALITY_GATE_SQL = _gate_checks_sql(False) + (
+    ", ranked AS (SELECT ord, reason, column_name, violations FROM checks WHERE failed "
+    "UNION ALL SELECT 1000, 'ok', NULL, 0) "
+    "SELECT reason = 'ok' AS passed, reason, column_name, CAST(violations AS BIGINT) AS violations "
+    "FROM ranked ORDER BY ord LIMIT 1"
+)
+
+ALL_GATE_FAILURES_SQL = _gate_checks_sql(True) + (
+    "SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY ord) AS INT) AS rank, reason, "
+    "column_name, CAST(violations AS BIGINT) AS violations FROM checks "
+    "WHERE failed AND ord > 0 AND file_id IN (SELECT file_id FROM landing_files WHERE channel = 'staged')"
+)
+
+# Each staged file's verdict; files without records are 'empty'.
+FILE_VERDICTS_SQL = _gate_checks_sql(True) + (
+    ", first AS (SELECT file_id, reason, column_name, violations FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY file_id ORDER BY ord) AS k FROM checks WHERE failed) WHERE k = 1) "
+    "SELECT f.file_id, coalesce(x.reason, CASE WHEN p.rows > 0 THEN 'ok' ELSE 'empty' END) AS reason, "
+    "x.column_name, CAST(coalesce(x.violations, 0) AS BIGINT) AS violations, coalesce(p.rows, 0) AS rows "
+    "FROM landing_files f LEFT JOIN p USING (file_id) LEFT JOIN first x USING (file_id) "
+    "WHERE f.channel = 'staged'"
+)
+
+DEAD_COLUMNS_PER_FILE_SQL = f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}) " + " UNION ALL ".join(
+    f"SELECT file_id, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows FROM n "
+    f"GROUP BY file_id HAVING bool_and({c} = 'ERROR')"
+    for c in EMPLOYEE_COLUMNS
+)
+
+CLEANING_CREATED_DUPLICATES_SQL = (
+    f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}), "
+    "r AS (SELECT file_id, count(*) AS rows FROM raw_employees GROUP BY file_id), "
+    f"dr AS (SELECT file_id, count(*) AS distinct_raw FROM (SELECT DISTINCT file_id, {', '.join(EMPLOYEE_COLUMNS)} "
+    "FROM raw_employees) GROUP BY file_id), "
+    f"dn AS (SELECT file_id, count(*) AS distinct_normalized FROM (SELECT DISTINCT file_id, {', '.join(EMPLOYEE_COLUMNS)} "
+    "FROM n) GROUP BY file_id) "
+    "SELECT file_id, CAST(rows AS BIGINT) AS rows, CAST(distinct_raw AS BIGINT) AS distinct_raw, "
+    "CAST(distinct_normalized AS BIGINT) AS distinct_normalized, "
+    "CAST(distinct_raw - distinct_normalized AS BIGINT) AS merged_by_cleaning "
+    "FROM r JOIN dr USING (file_id) JOIN dn USING (file_id)"
+)

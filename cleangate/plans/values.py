@@ -275,3 +275,80 @@ ROW_ERROR_FLAGS_SQL = (
         f"CAST({c} = 'ERROR' AS INT)" for c in EMPLOYEE_COLUMNS
     ) + " AS INT) AS error_count FROM n"
 )
+
+TOP_INVALID_VALUES_SQL = (
+    f"SELECT column_name, CAST(rank AS INT) AS rank, raw_value, cells FROM (SELECT *, row_number() OVER "
+    f"(PARTITION BY column_name ORDER BY cells DESC, raw_value ASC NULLS FIRST) AS rank "
+    f"FROM ({INVALID_VALUE_CATALOG_SQL})) WHERE rank <= 5"
+)
+
+_INT_COLUMNS = ("JoiningYear", "PaymentTier", "Age", "ExperienceInCurrentDomain")
+_TEXT_COLUMNS = ("Education", "City", "EverBenched")
+_INVALID_SQL = "(SELECT token FROM token_lists WHERE list_name = 'invalid')"
+
+LOSSY_INTEGER_VALUES_SQL = f"WITH n AS ({RAW_AND_NORMALIZED_EMPLOYEES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, raw_{c} AS raw_value, {c} AS normalized_value, CAST(count(*) AS BIGINT) AS cells "
+    f"FROM n WHERE {c} <> 'ERROR' AND {c} <> trim(raw_{c}, ' ') GROUP BY raw_{c}, {c}"
+    for c in _INT_COLUMNS
+)
+
+
+def _overflow_sql(c: str) -> str:
+    r = f"trim({c}, ' ')"
+    d = f"ltrim(regexp_replace({r}, '[^0-9]', '', 'g'), '0')"
+    over = (
+        f"({r} IS NOT NULL AND {r} <> '' AND {r} NOT IN {_INVALID_SQL} "
+        f"AND (length({d}) > 10 OR (length({d}) = 10 AND {d} > '2147483647')))"
+    )
+    return (
+        f"SELECT '{c}' AS column_name, CAST(count_if({over}) AS BIGINT) AS cells, "
+        f"CAST(max(CASE WHEN {over} THEN length({d}) END) AS INT) AS max_digits FROM raw_employees"
+    )
+
+
+INTEGER_OVERFLOW_CELLS_SQL = " UNION ALL ".join(_overflow_sql(c) for c in _INT_COLUMNS)
+
+_ODD_SPACES_RE2 = "[\\x{00A0}\\x{1680}\\x{2000}-\\x{200B}\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]"
+
+SURVIVING_WHITESPACE_SQL = f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count_if(starts_with({c}, ' ') OR ends_with({c}, ' ')) AS BIGINT) AS edge_space, "
+    f"CAST(count_if(regexp_matches({c}, '{_ODD_SPACES_RE2}')) AS BIGINT) AS odd_space FROM n"
+    for c in _TEXT_COLUMNS
+)
+
+ACCENT_RESIDUE_SQL = (
+    f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}), v AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM n" for c in _TEXT_COLUMNS)
+    + "), chars AS (SELECT column_name, unnest(list_distinct(regexp_extract_all(value, '[^\\x00-\\x7F]'))) AS code_point "
+    "FROM v WHERE value <> 'ERROR') "
+    "SELECT column_name, code_point, CAST(count(*) AS BIGINT) AS cells FROM chars GROUP BY column_name, code_point"
+)
+
+DISTINCT_VALUES_PER_COLUMN_SQL = f"WITH n AS ({RAW_AND_NORMALIZED_EMPLOYEES_SQL}) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT raw_{c}) AS BIGINT) AS raw_distinct, "
+    f"bool_or(raw_{c} IS NULL) AS has_null, CAST(count(DISTINCT {c}) AS BIGINT) AS normalized_distinct FROM n"
+    for c in EMPLOYEE_COLUMNS
+)
+
+FIRST_VIOLATIONS_PER_FILE_SQL = (
+    f"WITH n AS ({RAW_AND_NORMALIZED_EMPLOYEES_SQL}), v AS ("
+    + " UNION ALL ".join(
+        f"SELECT DISTINCT file_id, '{c}' AS column_name, line_no, raw_{c} AS raw_value FROM n WHERE {c} = 'ERROR'"
+        for c in EMPLOYEE_COLUMNS
+    )
+    + ") SELECT file_id, column_name, CAST(rank AS INT) AS rank, line_no, raw_value FROM (SELECT *, "
+    "row_number() OVER (PARTITION BY file_id, column_name ORDER BY line_no) AS rank FROM v) WHERE rank <= 3"
+)
+
+_TYPED_INT = ("JoiningYear", "PaymentTier", "Age", "ExperienceInCurrentDomain", "LeaveOrNot")
+
+TYPED_EMPLOYEES_SQL = (
+    "SELECT file_id, line_no, "
+    + ", ".join(
+        f"CAST(nullif({c}, 'ERROR') AS INT) AS {c}" if c in _TYPED_INT else f"nullif({c}, 'ERROR') AS {c}"
+        for c in EMPLOYEE_COLUMNS
+    )
+    + ", NOT ("
+    + " OR ".join(f"{c} = 'ERROR'" for c in EMPLOYEE_COLUMNS)
+    + f") AS valid FROM ({NORMALIZED_EMPLOYEES_SQL})"
+)
