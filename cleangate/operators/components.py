@@ -14,13 +14,18 @@ def connected_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
     ``labels`` has ``node`` and an initial ``label`` per node; ``edges`` has
     ``src`` and ``dst`` node pairs (either direction suffices).  Each round
     joins labels across edges and keeps the minimum, until no label changes.
-    Every round's labels are checkpointed to the shared checkpoint folder,
-    so lineage stays short however many rounds a long chain needs.
+    The edges are materialized once, and every round's labels are
+    checkpointed to the shared checkpoint folder, so a round never
+    recomputes the edges and lineage stays short however many rounds a long
+    chain needs.
     """
     ensure_checkpoint_dir(labels.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
+    both = (
+        edges.select("src", "dst")
+        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .distinct()
+        .checkpoint()
+    )
     current = labels.select("node", "label").checkpoint()
     while True:
         offered = both.join(current.withColumnRenamed("node", "src"), "src").select(

@@ -23,25 +23,26 @@ QUANTILE_ACCURACY = 10000
 
 
 def approx_distinct_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct values per column, raw (non-NULL) and normalized."""
+    """Estimated distinct values per column, raw (non-NULL) and normalized.
+
+    Cells are unpivoted into (column, raw value, normalized value) rows and
+    each column group keeps two sketches, so the aggregation buffer stays
+    small however many columns the table has, and partial sketches merge
+    map-side.
+    """
     inputs = EmployeeInputs.load(spark, tables_dir)
     rules = {r.column: r for r in inputs.rules.applied_to(inputs.columns)}
     cols = [c for c in inputs.columns if c in rules]
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.approx_count_distinct(F.col(quote(c)), DISTINCT_RSD).alias(f"__r{i}"))
-        aggs.append(F.approx_count_distinct(rules[c].expression(inputs.policy), DISTINCT_RSD).alias(f"__n{i}"))
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"__r{i}").cast("double").alias("raw_distinct_approx"),
-                F.col(f"__n{i}").cast("double").alias("normalized_distinct_approx"),
-            )
-            for i, c in enumerate(cols)
-        ]
+    cells = unpivot_cells(
+        inputs.raw,
+        cols,
+        value_name="raw_value",
+        extra={"normalized": lambda c: rules[c].expression(inputs.policy)},
+    )
+    return cells.groupBy("column_name").agg(
+        F.approx_count_distinct("raw_value", DISTINCT_RSD).cast("double").alias("raw_distinct_approx"),
+        F.approx_count_distinct("normalized", DISTINCT_RSD).cast("double").alias("normalized_distinct_approx"),
     )
-    return inputs.raw.agg(*aggs).select(F.inline(entries))
 
 
 def approx_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cleangate.functions.text import is_null_like
 from cleangate.plans.inputs import REVISED_RULE_SET, SHIPPED_RULE_SET, WIDE_RULE_SET, EmployeeInputs
 from cleangate.rules import CATEGORICAL, INTEGER, Policy, RuleSet, quote
-from cleangate.sources.tables import read_table
+from cleangate.sources.tables import read_records, read_table
 
 # Which table each audited rule set is meant for.
 RULE_SET_TABLES = (
@@ -61,7 +61,7 @@ def wide_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     All columns are counted in one aggregate over one scan.
     """
-    wide = read_table(spark, tables_dir, "wide_extract")
+    wide = read_records(spark, tables_dir, "wide_extract")
     rules = RuleSet.from_table(read_table(spark, tables_dir, "column_rules"), WIDE_RULE_SET)
     policy = Policy.from_table(read_table(spark, tables_dir, "token_lists"))
     cols = [c for c in wide.columns if c not in ("record_id", "file_id")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cleangate.operators.normalize import normalize_table
 from cleangate.rules import EMPLOYEE_COLUMNS, Policy, RuleSet
-from cleangate.sources.tables import read_table
+from cleangate.sources.tables import read_records, read_table
 
 SHIPPED_RULE_SET = "employee_v1"
 REVISED_RULE_SET = "employee_v2"
@@ -32,7 +32,7 @@ class EmployeeInputs:
     def load(
         spark: SparkSession, tables_dir: str, rule_set: str = SHIPPED_RULE_SET
     ) -> "EmployeeInputs":
-        raw = read_table(spark, tables_dir, "raw_employees")
+        raw = read_records(spark, tables_dir, "raw_employees")
         rules = RuleSet.from_table(read_table(spark, tables_dir, "column_rules"), rule_set)
         policy = Policy.from_table(read_table(spark, tables_dir, "token_lists"))
         return EmployeeInputs(spark, tables_dir, raw, rules, policy)

@@ -23,26 +23,37 @@ ODD_SPACES = "[\\u00A0\\u1680\\u2000-\\u200B\\u202F\\u205F\\u3000\\uFEFF]"
 NON_ASCII = "[^\\x00-\\x7F]"
 
 
-def _raw_and_normalized_cells(inputs: EmployeeInputs, kind: str | None = None) -> DataFrame:
-    """One row per raw cell of a ruled column: column_name, raw_value, normalized."""
+def distinct_raw_values(inputs: EmployeeInputs, kind: str | None = None) -> DataFrame:
+    """Per ruled column and distinct raw value: its row count and normalized value.
+
+    Normalization is a function of the raw value alone, so rows are counted
+    per (column, raw value) first, combining map-side, and each rule then
+    runs once per distinct value instead of once per cell.
+    """
     rules = [r for r in inputs.rules.applied_to(inputs.columns) if kind is None or r.kind == kind]
-    by_name = {r.column: r for r in rules}
-    return unpivot_cells(
-        inputs.raw,
-        [r.column for r in rules],
-        value_name="raw_value",
-        extra={"normalized": lambda c: by_name[c].expression(inputs.policy)},
+    counts = (
+        unpivot_cells(inputs.raw, [r.column for r in rules], value_name="raw_value")
+        .groupBy("column_name", "raw_value")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("cells"))
     )
+    normalized = F.lit(None).cast("string")
+    for r in reversed(rules):
+        normalized = F.when(
+            F.col("column_name") == F.lit(r.column), r.expression(inputs.policy, F.col("raw_value"))
+        ).otherwise(normalized)
+    # Guarding on the count (always positive) ties the rules to the aggregate's
+    # output, so a filter on the normalized value stays above the aggregation
+    # instead of being pushed below it, where it would run on every cell.
+    return counts.withColumn("normalized", F.when(F.col("cells") > 0, normalized))
 
 
 def invalid_value_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct raw value that normalizes to the sentinel, per column, with its count."""
     inputs = EmployeeInputs.load(spark, tables_dir)
-    cells = _raw_and_normalized_cells(inputs)
     return (
-        cells.where(F.col("normalized") == F.lit(inputs.policy.sentinel))
-        .groupBy("column_name", "raw_value")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("cells"))
+        distinct_raw_values(inputs)
+        .where(F.col("normalized") == F.lit(inputs.policy.sentinel))
+        .select("column_name", "raw_value", "cells")
     )
 
 
@@ -61,14 +72,12 @@ def top_invalid_values(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 def lossy_integer_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw integer values that normalization changes without flagging them."""
     inputs = EmployeeInputs.load(spark, tables_dir)
-    cells = _raw_and_normalized_cells(inputs, INTEGER)
     changed = (F.col("normalized") != F.lit(inputs.policy.sentinel)) & (
         F.col("normalized") != F.trim(F.col("raw_value"))
     )
     return (
-        cells.where(changed)
-        .groupBy("column_name", "raw_value", "normalized")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("cells"))
+        distinct_raw_values(inputs, INTEGER)
+        .where(changed)
         .select("column_name", "raw_value", F.col("normalized").alias("normalized_value"), "cells")
     )
 
@@ -153,8 +162,7 @@ def distinct_values_per_column(spark: SparkSession, tables_dir: str) -> DataFram
     found first and the normalized distinct count is taken over them.
     """
     inputs = EmployeeInputs.load(spark, tables_dir)
-    cells = _raw_and_normalized_cells(inputs)
-    per_value = cells.groupBy("column_name", "raw_value").agg(F.first("normalized").alias("normalized"))
+    per_value = distinct_raw_values(inputs)
     return per_value.groupBy("column_name").agg(
         F.count("raw_value").cast("bigint").alias("raw_distinct"),
         (F.count_if(F.col("raw_value").isNull()) > 0).alias("has_null"),
