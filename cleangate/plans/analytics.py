@@ -11,24 +11,32 @@ from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL
 from cleangate.rules import EMPLOYEE_COLUMNS, quote
 
 
-def _usable(inputs: EmployeeInputs, columns: list[str]) -> DataFrame:
+def _usable(inputs: EmployeeInputs, columns: list[str]) -> F.Column:
+    """True when none of ``columns`` holds the sentinel.
+
+    Reports aggregate with this flag (``count_if``, or a value that is NULL
+    when unusable) instead of filtering first: a filter would be pushed
+    into the scan and evaluate every rule twice, once to filter and once to
+    project.  Groups without any usable row are removed after aggregating.
+    """
     s = F.lit(inputs.policy.sentinel)
     cond = F.lit(True)
     for c in columns:
         cond = cond & (F.col(c) != s)
-    return inputs.normalized().where(cond)
+    return cond
 
 
 def attrition_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employees and leave rates over every subset of education, city and payment tier."""
     inputs = EmployeeInputs.load(spark, tables_dir)
-    rows = _usable(inputs, ["Education", "City", "PaymentTier", "LeaveOrNot"])
+    usable = _usable(inputs, ["Education", "City", "PaymentTier", "LeaveOrNot"])
+    rows = inputs.normalized().select("Education", "City", "PaymentTier", "LeaveOrNot", usable.alias("_usable"))
     cube = rows.cube("Education", "City", "PaymentTier").agg(
         F.grouping_id().cast("int").alias("level"),
-        F.count(F.lit(1)).cast("bigint").alias("employees"),
-        F.count_if(F.col("LeaveOrNot") == "1").cast("bigint").alias("leavers"),
+        F.count_if("_usable").cast("bigint").alias("employees"),
+        F.count_if(F.col("_usable") & (F.col("LeaveOrNot") == "1")).cast("bigint").alias("leavers"),
     )
-    return cube.select(
+    return cube.where(F.col("employees") > 0).select(
         "level",
         "Education",
         "City",
@@ -46,10 +54,17 @@ def joining_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     one row per year, so its single partition stays tiny.
     """
     inputs = EmployeeInputs.load(spark, tables_dir)
-    rows = _usable(inputs, ["JoiningYear", "LeaveOrNot"])
-    per_year = rows.groupBy(F.col("JoiningYear").cast("bigint").alias("joining_year")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("employees"),
-        F.count_if(F.col("LeaveOrNot") == "1").cast("bigint").alias("leavers"),
+    usable = _usable(inputs, ["JoiningYear", "LeaveOrNot"])
+    rows = inputs.normalized().select(
+        F.when(usable, F.col("JoiningYear").cast("bigint")).alias("joining_year"), "LeaveOrNot"
+    )
+    per_year = (
+        rows.groupBy("joining_year")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("employees"),
+            F.count_if(F.col("LeaveOrNot") == "1").cast("bigint").alias("leavers"),
+        )
+        .where(F.col("joining_year").isNotNull() & (F.col("employees") > 0))
     )
     running = Window.orderBy("joining_year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_year.select(

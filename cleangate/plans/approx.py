@@ -65,9 +65,13 @@ def approx_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate age quartiles per city over usable rows."""
     inputs = EmployeeInputs.load(spark, tables_dir)
     s = F.lit(inputs.policy.sentinel)
-    rows = inputs.normalized().where((F.col("City") != s) & (F.col("Age") != s))
-    q = F.percentile_approx(F.col("Age").cast("int"), [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    return rows.groupBy("City").agg(F.count(F.lit(1)).cast("bigint").alias("employees"), q.alias("_q")).select(
+    # Unusable rows carry a NULL age, which the sketch and the count skip;
+    # cities with no usable row are removed after aggregating.
+    age = F.when((F.col("City") != s) & (F.col("Age") != s), F.col("Age").cast("int")).alias("_age")
+    rows = inputs.normalized().select("City", age)
+    q = F.percentile_approx(F.col("_age"), [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    agg = rows.groupBy("City").agg(F.count("_age").cast("bigint").alias("employees"), q.alias("_q"))
+    return agg.where(F.col("employees") > 0).select(
         "City",
         "employees",
         F.col("_q")[0].cast("int").alias("p25"),
