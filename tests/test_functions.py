@@ -1,4 +1,7 @@
-"""Cell-level behavior of the cleaning, folding, extraction and flagging functions."""
+"""Cell-level behavior of the cleaning, folding, extraction and flagging functions.
+
+All cell values here, including the deliberately dirty ones, are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,7 @@
-"""Table normalization and the publication gate on small hand-made tables."""
+"""Table normalization and the publication gate on small hand-made tables.
+
+The rows are made up for the tests.
+"""
 
 import pytest
 from pyspark.sql import functions as F
