@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cleangate.rules import Policy, RuleSet, quote
+from cleangate.functions import clean_text, fold_accents, normalize_positive_int, normalize_text
+from cleangate.rules import CATEGORICAL, INTEGER, TEXT, Policy, RuleSet, quote
 
 
 def normalize_table(
@@ -34,3 +35,51 @@ def normalized_columns(df: DataFrame, rules: RuleSet, keep: Sequence[str] = ())
     """Names of the columns ``normalize_table`` keeps, in output order."""
     data_columns = [c for c in df.columns if c not in set(keep)]
     return [r.column for r in rules.applied_to(data_columns)]
+
+
+def rules_table(spark, rules: RuleSet, columns: Sequence[str], policy: Policy) -> DataFrame:
+    """The rules that apply to ``columns`` as a small table, one row per column.
+
+    Columns: ``column_name``, ``kind``, ``fold`` and ``domain`` (the allowed
+    values that are not invalid tokens or empty, for categorical rules).
+    Its size is bounded by the number of ruled columns.
+    """
+    banned = set(policy.invalid_tokens) | {""}
+    rows = [
+        (
+            r.column,
+            r.kind,
+            bool(r.fold_accents),
+            [a for a in (r.allowed_values or ()) if a is not None and a not in banned],
+        )
+        for r in rules.applied_to(list(columns))
+    ]
+    return spark.createDataFrame(
+        rows, "column_name string, kind string, fold boolean, domain array<string>"
+    )
+
+
+def normalize_cell_values(values: DataFrame, rules: DataFrame, policy: Policy, value: str = "value") -> DataFrame:
+    """Normalize a long table of (``column_name``, ``value``) cells by rules held as data.
+
+    ``rules`` is a :func:`rules_table`.  Each cell takes its column's kind,
+    folding flag and domain from a broadcast join with the rules, so the
+    plan has the same size however many columns there are; cells of
+    columns without a rule get a NULL ``normalized``.  Apply it to distinct
+    values (after counting them) so each rule runs once per distinct value.
+    """
+    v = F.col(value)
+    s = F.lit(policy.sentinel)
+    cleaned = F.when(F.col("fold"), fold_accents(clean_text(v))).otherwise(clean_text(v))
+    text = F.when(F.col("fold"), normalize_text(v, policy.invalid_tokens, policy.sentinel, True)).otherwise(
+        normalize_text(v, policy.invalid_tokens, policy.sentinel, False)
+    )
+    integer = normalize_positive_int(v, policy.invalid_tokens, policy.sentinel)
+    categorical = F.when(F.array_contains(F.col("domain"), cleaned), cleaned).otherwise(s)
+    normalized = (
+        F.when(F.col("kind") == TEXT, text)
+        .when(F.col("kind") == INTEGER, integer)
+        .when(F.col("kind") == CATEGORICAL, categorical)
+    )
+    joined = values.join(F.broadcast(rules), "column_name", "left")
+    return joined.withColumn("normalized", normalized).drop("kind", "fold", "domain")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cleangate.functions.text import is_null_like
 from cleangate.plans.inputs import REVISED_RULE_SET, SHIPPED_RULE_SET, WIDE_RULE_SET, EmployeeInputs
+from cleangate.operators.normalize import normalize_cell_values, rules_table
+from cleangate.operators.profile import unpivot_cells
 from cleangate.rules import CATEGORICAL, INTEGER, Policy, RuleSet, quote
 from cleangate.sources.tables import read_records, read_table
 
@@ -59,31 +61,38 @@ def rule_set_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wide_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null-like cells (raw) and sentinel cells (after the wide rules) of every wide column.
 
-    All columns are counted in one aggregate over one scan.
+    The table is unpivoted into (column, value) cells and counted per
+    distinct value, combining map-side; the rules are then joined in as data
+    and run once per distinct value.  Neither the plan nor its build time
+    grows with one expression per column, so thousands of columns profile
+    the same way as a few.
     """
     wide = read_records(spark, tables_dir, "wide_extract")
     rules = RuleSet.from_table(read_table(spark, tables_dir, "column_rules"), WIDE_RULE_SET)
     policy = Policy.from_table(read_table(spark, tables_dir, "token_lists"))
     cols = [c for c in wide.columns if c not in ("record_id", "file_id")]
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(is_null_like(F.col(quote(c)), policy.null_like_tokens)).alias(f"__n{i}"))
-        rule = rules.rule_for(c)
-        if rule is None:
-            aggs.append(F.lit(None).cast("bigint").alias(f"__e{i}"))
-        else:
-            aggs.append(F.count_if(rule.expression(policy) == F.lit(policy.sentinel)).alias(f"__e{i}"))
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"__n{i}").cast("bigint").alias("null_count"),
-                F.col(f"__e{i}").cast("bigint").alias("error_count"),
-            )
-            for i, c in enumerate(cols)
-        ]
+    counts = (
+        unpivot_cells(wide, cols)
+        .groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("cells"))
+    )
+    normalized = normalize_cell_values(counts, rules_table(spark, rules, cols, policy), policy)
+    null_like = is_null_like(F.col("value"), policy.null_like_tokens)
+    is_error = F.col("normalized") == F.lit(policy.sentinel)
+    per_column = normalized.groupBy("column_name").agg(
+        F.sum(F.when(null_like, F.col("cells")).otherwise(0)).alias("null_count"),
+        # Unruled columns have no normalized value, so their sum stays NULL.
+        F.sum(F.when(F.col("normalized").isNotNull(), F.when(is_error, F.col("cells")).otherwise(0))).alias(
+            "error_count"
+        ),
+    )
+    ruled = {r.column for r in rules.applied_to(cols)}
+    names = spark.createDataFrame([(c, c in ruled) for c in cols], "column_name string, ruled boolean")
+    return names.join(per_column, "column_name", "left").select(
+        "column_name",
+        F.coalesce(F.col("null_count"), F.lit(0)).cast("bigint").alias("null_count"),
+        F.when(F.col("ruled"), F.coalesce(F.col("error_count"), F.lit(0))).cast("bigint").alias("error_count"),
     )
-    return wide.agg(*aggs).select(F.inline(entries))
 
 
 def strict_integer_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,3 +64,23 @@ def test_thousand_column_gate(spark):
         cols[-1],
         1,
     )
+
+
+def test_rules_as_data_match_column_expressions(spark, odd):
+    from pyspark.sql import functions as F
+
+    from cleangate.operators.normalize import normalize_cell_values, rules_table
+    from cleangate.operators.profile import unpivot_cells
+    from cleangate.plans.inputs import REVISED_RULE_SET, SHIPPED_RULE_SET
+
+    for rule_set in (SHIPPED_RULE_SET, REVISED_RULE_SET):
+        inputs = EmployeeInputs.load(spark, odd, rule_set)
+        ruled = {r.column: r for r in inputs.rules.applied_to(inputs.columns)}
+        cells = unpivot_cells(
+            inputs.raw,
+            inputs.columns,
+            extra={"expected": lambda c: ruled[c].expression(inputs.policy) if c in ruled else F.lit(None).cast("string")},
+        ).distinct()
+        got = normalize_cell_values(cells, rules_table(spark, inputs.rules, inputs.columns, inputs.policy), inputs.policy)
+        assert got.where(~F.col("normalized").eqNullSafe(F.col("expected"))).count() == 0
+        assert got.count() == cells.count()
