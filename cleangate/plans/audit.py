@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleangate.functions.text import is_null_like
-from cleangate.plans.inputs import REVISED_RULE_SET, SHIPPED_RULE_SET, WIDE_RULE_SET, EmployeeInputs
+from cleangate.plans.inputs import (
+    NORMALIZED_EMPLOYEES_SQL,
+    REVISED_RULE_SET,
+    SHIPPED_RULE_SET,
+    WIDE_RULE_SET,
+    EmployeeInputs,
+)
 from cleangate.operators.normalize import normalize_cell_values, rules_table
 from cleangate.operators.profile import unpivot_cells
 from cleangate.rules import CATEGORICAL, INTEGER, Policy, RuleSet, quote
@@ -121,3 +127,73 @@ def strict_integer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
     )
     return inputs.raw.agg(*aggs).select(F.inline(entries))
+
+
+# Reference SQL (DuckDB dialect).
+_AUDITED = "('employee_v1', 'employee_v2', 'wide_v1')"
+
+RULE_SET_AUDIT_SQL = (
+    "WITH t AS (SELECT 'employee_v1' AS rule_set, column_name FROM (DESCRIBE raw_employees) "
+    "UNION ALL SELECT 'employee_v2', column_name FROM (DESCRIBE raw_employees) "
+    "UNION ALL SELECT 'wide_v1', column_name FROM (DESCRIBE wide_extract)), "
+    f"r AS (SELECT * FROM column_rules WHERE rule_set IN {_AUDITED}) "
+    "SELECT rule_set, column_name, 'no_rule' AS finding FROM t WHERE NOT EXISTS "
+    "(SELECT 1 FROM r WHERE r.rule_set = t.rule_set AND r.column_name = t.column_name) "
+    "UNION SELECT rule_set, column_name, 'no_column' FROM r WHERE NOT EXISTS "
+    "(SELECT 1 FROM t WHERE r.rule_set = t.rule_set AND r.column_name = t.column_name) "
+    "UNION SELECT rule_set, column_name, 'several_kinds' FROM r GROUP BY rule_set, column_name "
+    "HAVING count(DISTINCT rule_kind) > 1 "
+    "UNION SELECT rule_set, column_name, 'empty_domain' FROM r WHERE rule_kind = 'categorical' "
+    "AND (allowed_values IS NULL OR len(allowed_values) = 0)"
+)
+
+
+def _strict_sql(c: str) -> str:
+    r = f"trim({c}, ' ')"
+    d = f"ltrim({r}, '0')"
+    strict = f"(regexp_full_match({r}, '[0-9]+') AND (length({d}) < 10 OR (length({d}) = 10 AND {d} <= '2147483647')))"
+    return (
+        f"SELECT '{c}' AS column_name, CAST(count_if({strict}) AS BIGINT) AS strict_valid, "
+        f"CAST(count_if(n_{c} <> 'ERROR') AS BIGINT) AS lenient_valid, "
+        f"CAST(count_if(n_{c} <> 'ERROR') - count_if({strict}) AS BIGINT) AS lenient_only FROM n"
+    )
+
+
+_INTEGER_COLUMNS = ("JoiningYear", "PaymentTier", "Age", "ExperienceInCurrentDomain")
+
+STRICT_INTEGER_CHECK_SQL = (
+    "WITH n AS (SELECT r.*, "
+    + ", ".join(f"x.{c} AS n_{c}" for c in _INTEGER_COLUMNS)
+    + f" FROM (SELECT row_number() OVER () AS k, * FROM raw_employees) r JOIN "
+    f"(SELECT row_number() OVER () AS k, * FROM ({NORMALIZED_EMPLOYEES_SQL})) x USING (k)) "
+    + " UNION ALL ".join(_strict_sql(c) for c in _INTEGER_COLUMNS)
+)
+
+# The wide extract unpivoted, each cell normalized by its column's wide_v1 rule
+# (text before integer before categorical), then counted per column.
+_CLEAN_V = "regexp_replace(trim(value, ' '), '[\\t\\n\\x0B\\f\\r ]+', ' ', 'g')"
+_FOLDED_V = f"CASE WHEN fold_accents THEN translate({_CLEAN_V}, 'áéíóúÁÉÍÓÚ', 'aeiouAEIOU') ELSE {_CLEAN_V} END"
+_TOKENS = "(SELECT token FROM token_lists WHERE list_name = 'invalid')"
+_DIGITS_V = "regexp_replace(trim(value, ' '), '[^0-9]', '', 'g')"
+
+WIDE_NULL_PROFILE_SQL = (
+    "WITH w AS (SELECT * EXCLUDE (record_id, file_id) FROM wide_extract), "
+    "cells AS (SELECT * FROM w UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))), "
+    "rules AS (SELECT column_name, arg_min(struct_pack(rule_kind, fold_accents, allowed_values), "
+    "CASE rule_kind WHEN 'text' THEN 0 WHEN 'integer' THEN 1 ELSE 2 END) AS r "
+    "FROM column_rules WHERE rule_set = 'wide_v1' GROUP BY column_name), "
+    "j AS (SELECT c.column_name, c.value, r.r.rule_kind AS kind, r.r.fold_accents AS fold_accents, "
+    "r.r.allowed_values AS allowed FROM cells c LEFT JOIN rules r USING (column_name)), "
+    "n AS (SELECT column_name, value, kind, CASE "
+    f"WHEN kind = 'text' THEN CASE WHEN {_FOLDED_V} IS NULL OR {_FOLDED_V} = '' OR {_FOLDED_V} IN {_TOKENS} "
+    f"THEN 'ERROR' ELSE {_FOLDED_V} END "
+    f"WHEN kind = 'integer' THEN CASE WHEN trim(value, ' ') IS NULL OR trim(value, ' ') = '' "
+    f"OR trim(value, ' ') IN {_TOKENS} OR {_DIGITS_V} = '' THEN 'ERROR' "
+    f"ELSE coalesce(CAST(TRY_CAST({_DIGITS_V} AS INTEGER) AS VARCHAR), 'ERROR') END "
+    f"WHEN kind = 'categorical' THEN CASE WHEN list_contains(allowed, {_FOLDED_V}) AND {_FOLDED_V} NOT IN {_TOKENS} "
+    f"AND {_FOLDED_V} <> '' THEN {_FOLDED_V} ELSE 'ERROR' END END AS normalized FROM j) "
+    "SELECT column_name, CAST(count_if(value IS NULL OR value IN "
+    "(SELECT token FROM token_lists WHERE list_name = 'null_like')) AS BIGINT) AS null_count, "
+    "CAST(CASE WHEN any_value(kind) IS NULL THEN NULL ELSE count_if(normalized = 'ERROR') END AS BIGINT) "
+    "AS error_count FROM n GROUP BY column_name"
+)
