@@ -340,3 +340,12 @@ CLEANING_CREATED_DUPLICATES_SQL = (
     "CAST(distinct_raw - distinct_normalized AS BIGINT) AS merged_by_cleaning "
     "FROM r JOIN dr USING (file_id) JOIN dn USING (file_id)"
 )
+
+# The verdict of every file present in raw_employees.
+PRESENT_FILE_VERDICTS_SQL = _gate_checks_sql(True) + (
+    ", first AS (SELECT file_id, reason, column_name, violations FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY file_id ORDER BY ord) AS k FROM checks WHERE failed) WHERE k = 1) "
+    "SELECT p.file_id, coalesce(x.reason, 'ok') = 'ok' AS passed, coalesce(x.reason, 'ok') AS reason, "
+    "x.column_name, CAST(coalesce(x.violations, 0) AS BIGINT) AS violations "
+    "FROM p LEFT JOIN first x USING (file_id)"
+)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleangate.plans.inputs import SHIPPED_RULE_SET
-from cleangate.rules import Policy, RuleSet
+from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL, SHIPPED_RULE_SET
+from cleangate.plans.quality import PRESENT_FILE_VERDICTS_SQL, SENTINEL_PROFILE_SQL
+from cleangate.rules import EMPLOYEE_COLUMNS, Policy, RuleSet
 from cleangate.session import fresh_dir
 from cleangate.sources.tables import read_table
 from cleangate.streaming import jobs
@@ -46,3 +47,16 @@ def streaming_daily_intake(spark: SparkSession, tables_dir: str, state_dir: str
     stream, rules, policy = _setup(spark, tables_dir)
     files = read_table(spark, tables_dir, "landing_files")
     return jobs.daily_intake(stream, files, rules, policy, state_dir or fresh_dir(spark, "daily-intake"))
+
+
+# Reference SQL (DuckDB dialect) of the settled results.
+STREAMING_ERROR_COUNTS_SQL = SENTINEL_PROFILE_SQL
+STREAMING_STAGED_GATE_SQL = PRESENT_FILE_VERDICTS_SQL
+STREAMING_RECORD_DEDUP_SQL = "SELECT DISTINCT * FROM raw_employees"
+STREAMING_DAILY_INTAKE_SQL = (
+    f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}) SELECT CAST(l.delivered_at AS DATE) AS day, "
+    "CAST(count(DISTINCT n.file_id) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS rows, "
+    "CAST(count_if("
+    + " OR ".join(f"n.{c} = 'ERROR'" for c in EMPLOYEE_COLUMNS)
+    + ") AS BIGINT) AS error_rows FROM n JOIN landing_files l USING (file_id) GROUP BY 1"
+)
