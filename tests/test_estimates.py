@@ -197,3 +197,17 @@ def test_review_sample_counts_and_flags(spark, tables):
     assert per_file == Counter({f: min(20, k) for f, k in offending.items()})
     for r in got:
         assert list(r["error_columns"]) == flags[(r["file_id"], r["line_no"])]
+
+
+def test_column_kind_inference_agrees_with_held_out_rules(spark, sf001):
+    # The inference reads only the wide extract and the token lists, so the
+    # wide rule set is held-out truth for the 150 ruled columns.
+    got = {r["column_name"]: r for r in models.column_kind_inference(spark, sf001).collect()}
+    truth = spark.read.parquet(f"{sf001}/column_rules.parquet").where("rule_set = 'wide_v1'").collect()
+    assert len(got) == 160
+    hits = sum(got[t["column_name"]]["proposed_kind"] == t["rule_kind"] for t in truth)
+    assert hits >= 0.9 * len(truth), hits
+    for t in truth:
+        g = got[t["column_name"]]
+        if g["proposed_kind"] == "categorical":
+            assert g["allowed_values"] and len(g["allowed_values"]) <= 12
