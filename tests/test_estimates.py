@@ -211,3 +211,33 @@ def test_column_kind_inference_agrees_with_held_out_rules(spark, sf001):
         g = got[t["column_name"]]
         if g["proposed_kind"] == "categorical":
             assert g["allowed_values"] and len(g["allowed_values"]) <= 12
+
+
+def test_employee_segments_cover_usable_records_once(spark, sf001):
+    got = models.employee_segments(spark, sf001)
+    rows = got.select("file_id", "line_no", "segment").collect()
+    usable = {
+        (r["file_id"], r["line_no"])
+        for r in _normalized_rows(spark, sf001)
+        if all(r[c] != "ERROR" for c in EMPLOYEE_COLUMNS)
+    }
+    keys = [(r["file_id"], r["line_no"]) for r in rows]
+    assert len(keys) == len(set(keys)) and set(keys) == usable
+    segments = Counter(r["segment"] for r in rows)
+    assert set(segments) <= set(range(6)) and len(segments) >= 2
+
+
+def test_file_anomaly_scores_are_bounded_distances(spark, tables):
+    staged = spark.read.parquet(f"{tables}/landing_files.parquet").where("channel = 'staged'").collect()
+    present = {r["file_id"] for r in spark.read.parquet(f"{tables}/raw_employees.parquet").select("file_id").distinct().collect()}
+    order = {r["file_id"]: (r["source_system"], (r["delivered_at"], r["file_id"])) for r in staged}
+    got = models.file_anomaly_scores(spark, tables).collect()
+    assert {r["file_id"] for r in got} == present & set(order)
+    for r in got:
+        source, key = order[r["file_id"]]
+        earlier = sum(1 for f, (s, k) in order.items() if s == source and k < key and f in present)
+        assert r["earlier_files"] == earlier
+        if earlier == 0:
+            assert r["score"] is None
+        else:
+            assert 0.0 <= r["score"] <= 1.0 and 0.0 <= r["worst_distance"] <= 1.0
