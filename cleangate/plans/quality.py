@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from cleangate.functions.text import is_null_like
 from cleangate.operators.gate import (
+    Tolerance,
     column_counts,
+    first_failure,
     gate_failures,
     gate_profile,
     gate_verdict,
     quality_gate,
+    verdict_columns,
 )
 from cleangate.operators.normalize import normalize_table
 from cleangate.operators.profile import count_cells
@@ -114,6 +117,44 @@ def file_gate_verdicts(inputs: EmployeeInputs) -> DataFrame:
     )
 
 
+# Shares of a file's rows that the tolerant gate lets through per check.
+DEFAULT_TOLERANCE = Tolerance(duplicates=0.01, null_like=0.01, sentinel=0.01)
+
+
+def gate_with_tolerances(
+    spark: SparkSession, tables_dir: str, tolerance: Tolerance = DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Each staged file's verdict when every check allows a small share of failures.
+
+    Beside the zero-tolerance reason (``strict_reason``), the file is gated
+    again with ``tolerance``: surplus duplicate rows, and the null-like or
+    sentinel cells of any one column, fail only above their share of the
+    file's rows.  ``share`` is the first failure's violations over the rows.
+    Comparing the two shows how many rejections a small allowance would
+    turn into publications.  Both verdicts come from the same per-file
+    profile, so the records are aggregated once.
+    """
+    inputs = EmployeeInputs.load(spark, tables_dir)
+    cols = inputs.normalized_columns()
+    profile = file_gate_profile(inputs)
+    verdicts = profile.select(
+        "file_id",
+        "rows",
+        F.coalesce(first_failure(cols)["reason"], F.lit("ok")).alias("strict_reason"),
+        *verdict_columns(cols, tolerance),
+    )
+    staged = staged_files(inputs).select("file_id")
+    return staged.join(verdicts, "file_id", "left").select(
+        "file_id",
+        F.coalesce(F.col("strict_reason"), F.lit("empty")).alias("strict_reason"),
+        F.coalesce(F.col("passed"), F.lit(False)).alias("passed"),
+        F.coalesce(F.col("reason"), F.lit("empty")).alias("reason"),
+        "column_name",
+        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
+        F.when(F.col("rows") > 0, F.col("violations") / F.col("rows")).cast("double").alias("share"),
+    )
+
+
 def file_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file and column: rows, raw null-like cells, sentinel cells, error rate."""
     inputs = EmployeeInputs.load(spark, tables_dir)
@@ -267,7 +308,7 @@ EXACT_REPEATED_RECORDS_SQL = (
 ).replace("GROUP BY ALL", "GROUP BY file_id, line_no, " + ", ".join(EMPLOYEE_COLUMNS))
 
 
-def _gate_checks_sql(by_file: bool) -> str:
+def _gate_checks_sql(by_file: bool, share: float = 0.0) -> str:
     """Every gate check as a row (ord, reason, column_name, violations, failed).
 
     Per file when ``by_file``, else over the whole normalized table.
@@ -283,13 +324,14 @@ def _gate_checks_sql(by_file: bool) -> str:
         f"(SELECT DISTINCT {key}{', '.join(EMPLOYEE_COLUMNS)} FROM n) {group})"
     )
     join = "USING (file_id)" if by_file else "ON true"
+    limit = f"{share!r} * rows"
     checks = [
         "SELECT {k}0 AS ord, 'empty' AS reason, NULL AS column_name, 0 AS violations, rows = 0 AS failed FROM p",
-        "SELECT {k}1, 'duplicates', NULL, rows - distinct_rows, rows > distinct_rows FROM p",
+        f"SELECT {{k}}1, 'duplicates', NULL, rows - distinct_rows, rows - distinct_rows > {limit} FROM p",
     ]
     for i, c in enumerate(EMPLOYEE_COLUMNS):
-        checks.append(f"SELECT {{k}}{2 + 2 * i}, 'null_like', '{c}', n_{c}, n_{c} > 0 FROM p")
-        checks.append(f"SELECT {{k}}{3 + 2 * i}, 'sentinel', '{c}', e_{c}, e_{c} > 0 FROM p")
+        checks.append(f"SELECT {{k}}{2 + 2 * i}, 'null_like', '{c}', n_{c}, n_{c} > {limit} FROM p")
+        checks.append(f"SELECT {{k}}{3 + 2 * i}, 'sentinel', '{c}', e_{c}, e_{c} > {limit} FROM p")
     union = " UNION ALL ".join(s.format(k=key) for s in checks)
     return (
         f"WITH n AS ({NORMALIZED_EMPLOYEES_SQL}), "
@@ -349,3 +391,16 @@ PRESENT_FILE_VERDICTS_SQL = _gate_checks_sql(True) + (
     "x.column_name, CAST(coalesce(x.violations, 0) AS BIGINT) AS violations "
     "FROM p LEFT JOIN first x USING (file_id)"
 )
+
+# The tolerant gate (1% for every check) beside the strict reason, per staged file.
+GATE_WITH_TOLERANCES_SQL = (
+    f"WITH s AS ({FILE_VERDICTS_SQL}), t AS ({_gate_checks_sql(True, 0.01)} "
+    ", first AS (SELECT file_id, reason, column_name, violations FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY file_id ORDER BY ord) AS k FROM checks WHERE failed) WHERE k = 1) "
+    "SELECT p.file_id, p.rows, coalesce(x.reason, 'ok') AS reason, x.column_name, "
+    "coalesce(x.violations, 0) AS violations FROM p LEFT JOIN first x USING (file_id)) "
+    "SELECT s.file_id, s.reason AS strict_reason, coalesce(t.reason, 'empty') = 'ok' AS passed, "
+    "coalesce(t.reason, 'empty') AS reason, t.column_name, CAST(coalesce(t.violations, 0) AS BIGINT) AS violations, "
+    "CASE WHEN t.rows > 0 THEN t.violations / t.rows END AS share "
+    "FROM s LEFT JOIN t USING (file_id)"
+)

@@ -133,3 +133,18 @@ def test_wide_table_plans_and_profiles(spark):
     norm = normalize_table(df, rules, POLICY)
     r = quality_gate(norm, cols, POLICY).collect()[0]
     assert r["reason"] == "ok"
+
+
+def test_tolerance_lets_small_shares_through(spark):
+    from cleangate.operators.gate import Tolerance, gate_profile, verdict_columns
+
+    policy = Policy(invalid_tokens=("N/A",), null_like_tokens=("NA",), sentinel="ERROR")
+    rows = [(str(i), "x") for i in range(100)] + [("ERROR", "x")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    profile = gate_profile(df, ["a", "b"], policy)
+    strict = profile.select(*verdict_columns(["a", "b"])).first()
+    loose = profile.select(*verdict_columns(["a", "b"], Tolerance(0.0, 0.0, 0.01))).first()
+    tight = profile.select(*verdict_columns(["a", "b"], Tolerance(0.0, 0.0, 0.005))).first()
+    assert (strict["reason"], strict["column_name"], strict["violations"]) == ("sentinel", "a", 1)
+    assert loose["passed"] and loose["reason"] == "ok"
+    assert (tight["reason"], tight["violations"]) == ("sentinel", 1)
