@@ -14,7 +14,7 @@ from cleangate.plans.inputs import (
     RECORD_KEYS,
     EmployeeInputs,
 )
-from cleangate.rules import EMPLOYEE_COLUMNS, INTEGER, TEXT, quote
+from cleangate.rules import CATEGORICAL, EMPLOYEE_COLUMNS, INTEGER, TEXT, quote
 
 # Invisible and non-ASCII space characters that cleaning does not touch.
 ODD_SPACES = "[\\u00A0\\u1680\\u2000-\\u200B\\u202F\\u205F\\u3000\\uFEFF]"
@@ -242,6 +242,53 @@ def first_violations_per_file(spark: SparkSession, tables_dir: str, k: int = 3)
     return ranked.select("file_id", "column_name", "rank", "line_no", "raw_value")
 
 
+# Accented Latin letters and their plain forms, for loose comparisons.
+ACCENTED = "áéíóúàèìòùäëïöüâêîôûñçÁÉÍÓÚÀÈÌÒÙÄËÏÖÜÂÊÎÔÛÑÇ"
+UNACCENTED = "aeiouaeiouaeiouaeiouncAEIOUAEIOUAEIOUAEIOUNC"
+
+# Characters a loose comparison ignores: ASCII whitespace, no-break, zero-width
+# and byte-order-mark spaces, and combining marks U+0300 to U+036F.
+LOOSE_IGNORED = "[\\t\\n\\x0B\\f\\r \\u00A0\\u200B\\uFEFF\\u0300-\\u036F]"
+
+
+def loose_spelling(c: F.Column) -> F.Column:
+    """Lower-cased, accent-free spelling without spaces, to match variants of one word."""
+    return F.lower(F.regexp_replace(F.translate(c, ACCENTED, UNACCENTED), LOOSE_IGNORED, ""))
+
+
+def domain_mapping_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Out-of-domain categorical values that are spelling variants of one allowed value.
+
+    For each categorical column, distinct raw values that normalize to the
+    sentinel are compared with the allowed values by loose spelling (case,
+    accents and spaces ignored).  A value whose loose spelling matches
+    exactly one allowed value is suggested for mapping to it, with the rows
+    that mapping would rescue.  Values are counted before any comparison,
+    and the domains (a few values per rule) are broadcast.
+    """
+    inputs = EmployeeInputs.load(spark, tables_dir)
+    rules = [r for r in inputs.rules.applied_to(inputs.columns) if r.kind == CATEGORICAL]
+    invalid = (
+        distinct_raw_values(inputs, CATEGORICAL)
+        .where(F.col("normalized") == F.lit(inputs.policy.sentinel))
+        .where(F.col("raw_value").isNotNull())
+    )
+    domain_rows = [(r.column, a) for r in rules for a in (r.allowed_values or ()) if a is not None]
+    domains = (
+        spark.createDataFrame(domain_rows, "column_name string, allowed string")
+        .withColumn("loose", loose_spelling(F.col("allowed")))
+        .groupBy("column_name", "loose")
+        .agg(F.count(F.lit(1)).alias("_matches"), F.min("allowed").alias("suggested_value"))
+        .where(F.col("_matches") == 1)
+        .drop("_matches")
+    )
+    return (
+        invalid.withColumn("loose", loose_spelling(F.col("raw_value")))
+        .join(F.broadcast(domains), ["column_name", "loose"])
+        .select("column_name", "raw_value", "suggested_value", "cells")
+    )
+
+
 def typed_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized records with real integer columns and a separate quality flag."""
     inputs = EmployeeInputs.load(spark, tables_dir)
@@ -360,3 +407,25 @@ TYPED_EMPLOYEES_SQL = (
     + " OR ".join(f"{c} = 'ERROR'" for c in EMPLOYEE_COLUMNS)
     + f") AS valid FROM ({NORMALIZED_EMPLOYEES_SQL})"
 )
+
+_LOOSE_RE2 = "[\\t\\n\\x0B\\f\\r \\x{00A0}\\x{200B}\\x{FEFF}\\x{0300}-\\x{036F}]"
+
+
+def _loose_sql(v: str) -> str:
+    return f"lower(regexp_replace(translate({v}, '{ACCENTED}', '{UNACCENTED}'), '{_LOOSE_RE2}', '', 'g'))"
+
+
+DOMAIN_MAPPING_SUGGESTIONS_SQL = (
+    f"WITH n AS ({RAW_AND_NORMALIZED_EMPLOYEES_SQL}), v AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, raw_{c} AS raw_value, count(*) AS cells FROM n "
+        f"WHERE {c} = 'ERROR' AND raw_{c} IS NOT NULL GROUP BY raw_{c}"
+        for c in ("Gender", "LeaveOrNot")
+    )
+    + "), d AS (SELECT column_name, unnest(allowed_values) AS allowed FROM column_rules "
+    "WHERE rule_set = 'employee_v1' AND rule_kind = 'categorical'), "
+    f"k AS (SELECT column_name, {_loose_sql('allowed')} AS loose, min(allowed) AS suggested_value FROM d "
+    "GROUP BY ALL HAVING count(*) = 1) "
+    f"SELECT v.column_name, v.raw_value, k.suggested_value, CAST(v.cells AS BIGINT) AS cells FROM v "
+    f"JOIN k ON k.column_name = v.column_name AND k.loose = {_loose_sql('v.raw_value')}"
+)
