@@ -168,34 +168,51 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each staged file against the previous delivery of the same source, as bags of rows."""
+    """Each staged file against the previous delivery of the same source, as bags of rows.
+
+    Rows are counted once per file.  Each count is then emitted twice: for
+    its own file (when that file has a predecessor) and for the file's
+    successor, as the successor's previous content.  Grouping by the file
+    being compared and the row lines both bags up, so the records are
+    scanned and aggregated once and no file is joined to itself.
+    """
     inputs = EmployeeInputs.load(spark, tables_dir)
     cols = inputs.normalized_columns()
     files = staged_files(inputs).select("file_id", "source_system", "delivered_at")
     seq = Window.partitionBy("source_system").orderBy("delivered_at", "file_id")
-    pairs = files.withColumn("previous_file_id", F.lag("file_id").over(seq)).where(
-        F.col("previous_file_id").isNotNull()
-    ).select("file_id", "previous_file_id")
+    links = files.select(
+        "file_id",
+        F.lag("file_id").over(seq).alias("previous_file_id"),
+        F.lead("file_id").over(seq).alias("next_file_id"),
+    )
     counts = inputs.normalized(keep=("file_id",)).groupBy("file_id", *[quote(c) for c in cols]).agg(
         F.count(F.lit(1)).alias("n")
     )
-    current = counts.join(pairs.select("file_id"), "file_id", "left_semi").withColumnRenamed("n", "n_cur")
-    previous = (
-        counts.withColumnRenamed("file_id", "previous_file_id")
-        .join(pairs, "previous_file_id")
-        .drop("previous_file_id")
-        .withColumnRenamed("n", "n_prev")
+    roles = F.array(
+        F.struct(
+            F.when(F.col("previous_file_id").isNotNull(), F.col("file_id")).alias("compared"),
+            F.col("n").alias("current"),
+            F.lit(0).cast("bigint").alias("previous"),
+        ),
+        F.struct(
+            F.col("next_file_id").alias("compared"),
+            F.lit(0).cast("bigint").alias("current"),
+            F.col("n").alias("previous"),
+        ),
     )
-    both = current.join(previous, ["file_id", *cols], "full_outer").select(
-        "file_id",
-        F.coalesce(F.col("n_cur"), F.lit(0)).alias("c"),
-        F.coalesce(F.col("n_prev"), F.lit(0)).alias("p"),
+    bags = (
+        counts.join(links, "file_id")
+        .select(*[quote(c) for c in cols], F.inline(roles))
+        .where(F.col("compared").isNotNull())
+        .groupBy("compared", *[quote(c) for c in cols])
+        .agg(F.sum("current").alias("c"), F.sum("previous").alias("p"))
     )
-    per_file = both.groupBy("file_id").agg(
+    per_file = bags.groupBy(F.col("compared").alias("file_id")).agg(
         F.sum(F.greatest(F.col("c") - F.col("p"), F.lit(0))).alias("added"),
         F.sum(F.greatest(F.col("p") - F.col("c"), F.lit(0))).alias("removed"),
         F.sum(F.least(F.col("c"), F.col("p"))).alias("unchanged"),
     )
+    pairs = links.where(F.col("previous_file_id").isNotNull()).select("file_id", "previous_file_id")
     return pairs.join(per_file, "file_id", "left").select(
         "file_id",
         "previous_file_id",
