@@ -204,32 +204,29 @@ def dead_columns_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaning_created_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, how many distinct raw records normalization merges together.
 
-    Distinct raw rows are found first; normalization is then applied to
-    those distinct rows only (it is a per-row function), and the normalized
-    rows are grouped again.
+    Distinct raw rows are found first (with their multiplicity); the rules
+    then run on those distinct rows only (normalization is a per-row
+    function), and grouping the normalized rows once more gives, per file,
+    the row count, the distinct raw rows and the distinct normalized rows in
+    a single pass over the records.
     """
     inputs = EmployeeInputs.load(spark, tables_dir)
-    cols = inputs.columns
-    distinct_raw = inputs.raw.groupBy("file_id", *[quote(c) for c in cols]).agg(
+    distinct_raw = inputs.raw.groupBy("file_id", *[quote(c) for c in inputs.columns]).agg(
         F.count(F.lit(1)).alias("w")
     )
-    raw_counts = distinct_raw.groupBy("file_id").agg(
-        F.sum("w").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_raw")
-    )
     norm_cols = inputs.normalized_columns()
-    normalized = normalize_table(distinct_raw.drop("w"), inputs.rules, inputs.policy, keep=("file_id",))
-    norm_counts = (
-        normalized.groupBy("file_id", *[quote(c) for c in norm_cols])
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("file_id")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_normalized"))
+    normalized = normalize_table(distinct_raw, inputs.rules, inputs.policy, keep=("file_id", "w"))
+    merged = normalized.groupBy("file_id", *[quote(c) for c in norm_cols]).agg(
+        F.sum("w").alias("rows"), F.count(F.lit(1)).alias("raw_variants")
     )
-    return raw_counts.join(norm_counts, "file_id").select(
-        "file_id",
-        "rows",
-        "distinct_raw",
-        "distinct_normalized",
-        (F.col("distinct_raw") - F.col("distinct_normalized")).alias("merged_by_cleaning"),
+    return (
+        merged.groupBy("file_id")
+        .agg(
+            F.sum("rows").cast("bigint").alias("rows"),
+            F.sum("raw_variants").cast("bigint").alias("distinct_raw"),
+            F.count(F.lit(1)).cast("bigint").alias("distinct_normalized"),
+        )
+        .withColumn("merged_by_cleaning", F.col("distinct_raw") - F.col("distinct_normalized"))
     )
 
 
