@@ -19,7 +19,12 @@ from cleangate.functions.normalize import (
     normalize_positive_int,
     normalize_text,
 )
-from cleangate.functions.text import DEFAULT_SENTINEL
+from cleangate.functions.text import (
+    ACUTE_VOWELS,
+    ASCII_WHITESPACE_RUN,
+    DEFAULT_SENTINEL,
+    PLAIN_VOWELS,
+)
 
 TEXT = "text"
 INTEGER = "integer"
@@ -89,9 +94,44 @@ class Rule:
     fold_accents: bool = False
     allowed_values: tuple[str, ...] | None = None
 
+    def sql(self, policy: Policy) -> str:
+        """The normalized value of this column as one Spark SQL expression.
+
+        Same semantics as the ``cleangate.functions`` normalizers; as text
+        the whole rule is built in a single call, which keeps planning
+        cheap for tables with hundreds or thousands of columns.
+        """
+        raw = f"CAST({quote(self.column)} AS STRING)"
+        sentinel = sql_string(policy.sentinel)
+        tokens = ", ".join(sql_string(t) for t in ("", *policy.invalid_tokens))
+        if self.kind == INTEGER:
+            r = f"trim({raw})"
+            digits = f"regexp_replace({r}, '[^0-9]', '')"
+            usable = f"CASE WHEN {r} IS NULL OR {r} IN ({tokens}) OR {digits} = '' THEN NULL ELSE {digits} END"
+            return f"coalesce(CAST(try_cast({usable} AS INT) AS STRING), {sentinel})"
+        v = f"regexp_replace(trim({raw}), {sql_string(ASCII_WHITESPACE_RUN)}, ' ')"
+        if self.fold_accents:
+            v = f"translate({v}, {sql_string(ACUTE_VOWELS)}, {sql_string(PLAIN_VOWELS)})"
+        if self.kind == TEXT:
+            return f"CASE WHEN {v} IS NULL OR {v} IN ({tokens}) THEN {sentinel} ELSE {v} END"
+        if self.kind == CATEGORICAL:
+            banned = {"", *policy.invalid_tokens}
+            usable = [a for a in (self.allowed_values or ()) if a is not None and a not in banned]
+            if not usable:
+                return sentinel
+            allowed = ", ".join(sql_string(a) for a in usable)
+            return f"CASE WHEN {v} IN ({allowed}) THEN {v} ELSE {sentinel} END"
+        raise ValueError(f"unknown rule kind {self.kind!r} for column {self.column!r}")
+
     def expression(self, policy: Policy, source: Column | None = None) -> Column:
-        """The normalized value of this column, aliased to the column name."""
-        c = source if source is not None else F.col(quote(self.column))
+        """The normalized value of this column, aliased to the column name.
+
+        With ``source`` the rule is applied to that column instead (for
+        example to a long table of cell values).
+        """
+        if source is None:
+            return F.expr(self.sql(policy)).alias(self.column)
+        c = source
         if self.kind == TEXT:
             e = normalize_text(c, policy.invalid_tokens, policy.sentinel, self.fold_accents)
         elif self.kind == INTEGER:
@@ -183,3 +223,8 @@ def _collect_config(df: DataFrame) -> list:
     if len(rows) > MAX_CONFIG_ROWS:
         raise ValueError("configuration table is too large to compile into a plan")
     return rows
+
+
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
