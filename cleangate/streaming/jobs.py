@@ -21,6 +21,7 @@ from cleangate.operators.normalize import normalize_table
 from cleangate.operators.publish import gate_and_publish
 from cleangate.rules import Policy, RuleSet, quote
 from cleangate.sources.files import read_landed_csv
+from cleangate.sources.tables import spread_small_scan
 from cleangate.streaming.batches import read_batches, run_batches, write_batch
 
 COUNTS_SCHEMA = T.StructType(
@@ -101,13 +102,21 @@ def staged_gate(
     sums_dir = f"{state_dir}/sums"
     distinct_dir = f"{state_dir}/distinct"
 
+    raw_cols = [c for c in records.columns if c not in ("file_id", "line_no")]
+
     def add_sums(batch: DataFrame, batch_id: int) -> None:
-        aggs = [F.count(F.lit(1)).cast("bigint").alias("rows")]
+        # Rows are counted per (file, raw row) first, so the rules run once
+        # per distinct raw row and after the shuffle, in parallel; a batch
+        # read as fewer partitions than cores is spread first.
+        distinct = spread_small_scan(batch).groupBy("file_id", *[quote(c) for c in raw_cols]).agg(F.count(F.lit(1)).alias("__n"))
+        normalized_rows = normalize_table(distinct, rules, policy, keep=("file_id", "__n"))
+        n = F.col("__n")
+        aggs = [F.sum(n).cast("bigint").alias("rows")]
         for i, c in enumerate(cols):
             v = F.col(quote(c))
-            aggs.append(F.count_if(is_null_like(v, policy.null_like_tokens)).cast("bigint").alias(f"__null_{i}"))
-            aggs.append(F.count_if(v == s).cast("bigint").alias(f"__error_{i}"))
-        write_batch(batch.groupBy("file_id").agg(*aggs), sums_dir, batch_id)
+            aggs.append(F.sum(F.when(is_null_like(v, policy.null_like_tokens), n).otherwise(0)).cast("bigint").alias(f"__null_{i}"))
+            aggs.append(F.sum(F.when(v == s, n).otherwise(0)).cast("bigint").alias(f"__error_{i}"))
+        write_batch(normalized_rows.groupBy("file_id").agg(*aggs), sums_dir, batch_id)
 
     def add_distinct(batch: DataFrame, batch_id: int) -> None:
         write_batch(
@@ -116,7 +125,7 @@ def staged_gate(
             batch_id,
         )
 
-    run_batches(normalized, add_sums, f"{state_dir}/checkpoint-sums", available_now)
+    run_batches(records.drop("line_no"), add_sums, f"{state_dir}/checkpoint-sums", available_now)
     run_batches(
         normalized.dropDuplicates(["file_id", *cols]), add_distinct, f"{state_dir}/checkpoint-distinct", available_now
     )
