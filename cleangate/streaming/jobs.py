@@ -39,19 +39,19 @@ def running_error_counts(
     """Per column, the records seen so far whose normalized value is the sentinel."""
     keep = ("file_id", "line_no")
     cols = _columns(records, rules, keep)
-    normalized = normalize_table(records, rules, policy, keep=keep)
     s = F.lit(policy.sentinel)
     out = f"{state_dir}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.agg(*[F.count_if(F.col(quote(c)) == s).alias(f"__e{i}") for i, c in enumerate(cols)])
+        normalized = normalize_table(spread_small_scan(batch), rules, policy, keep=keep)
+        counts = normalized.agg(*[F.count_if(F.col(quote(c)) == s).alias(f"__e{i}") for i, c in enumerate(cols)])
         entries = F.array(
             *[F.struct(F.lit(c).alias("column_name"), F.col(f"__e{i}").cast("bigint").alias("error_count"))
               for i, c in enumerate(cols)]
         )
         write_batch(counts.select(F.inline(entries)), out, batch_id)
 
-    run_batches(normalized, handle, f"{state_dir}/checkpoint", available_now)
+    run_batches(records, handle, f"{state_dir}/checkpoint", available_now)
     done = read_batches(records.sparkSession, out, COUNTS_SCHEMA).groupBy("column_name").agg(
         F.sum("error_count").cast("bigint").alias("error_count")
     )
