@@ -81,3 +81,30 @@ def malformed_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inbox_files(spark, tables_dir).select("file_id").join(per_file, "file_id", "left").select(
         "file_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
+
+
+# Reference SQL (DuckDB dialect).  A line's bytes are cast to text, which
+# writes every byte outside printable ASCII, and also '"' and '\', as \xNN,
+# so commas, quotes and a final CR can be counted without decoding; the
+# quote escape is then turned back into '"'.  Invalid UTF-8 is what decode
+# rejects.
+_LINES_SQL = r"""WITH l AS (SELECT file_id, line_no, try(decode(raw)) IS NULL AS bad,
+replace(regexp_replace(CAST(raw AS VARCHAR), '\\x0D$', ''), '\x22', '"') AS text FROM landed_lines),
+f AS (SELECT *, regexp_replace(text, '"[^"]*("|$)', '', 'g') AS unquoted FROM l),
+g AS (SELECT *, length(unquoted) - length(replace(unquoted, ',', '')) + 1 AS fields,
+length(text) - length(replace(text, '"', '')) AS quotes FROM f) """
+
+MALFORMED_LINE_REPORT_SQL = (
+    _LINES_SQL
+    + "SELECT i.file_id, CAST(count(g.line_no) AS BIGINT) AS lines, "
+    "CAST(coalesce(count_if(g.text = ''), 0) AS BIGINT) AS blank_lines, "
+    f"CAST(coalesce(count_if(g.line_no > 1 AND g.text = '{EXPECTED_HEADER}'), 0) AS BIGINT) AS header_lines, "
+    "CAST(coalesce(count_if(g.bad), 0) AS BIGINT) AS invalid_utf8_lines, "
+    f"CAST(coalesce(count_if(g.line_no > 1 AND g.text <> '' AND g.text <> '{EXPECTED_HEADER}' AND g.fields < 9), 0) AS BIGINT) "
+    "AS short_lines, "
+    f"CAST(coalesce(count_if(g.line_no > 1 AND g.text <> '' AND g.text <> '{EXPECTED_HEADER}' AND g.fields > 9), 0) AS BIGINT) "
+    "AS long_lines, "
+    "CAST(coalesce(count_if(g.quotes % 2 = 1), 0) AS BIGINT) AS odd_quote_lines "
+    "FROM (SELECT file_id FROM landing_files WHERE channel = 'inbox') i LEFT JOIN g USING (file_id) "
+    "GROUP BY i.file_id"
+)
