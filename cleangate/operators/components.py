@@ -8,40 +8,48 @@ from pyspark.sql import functions as F
 from cleangate.session import ensure_checkpoint_dir
 
 
-def connected_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
-    """Propagate the smallest label through each component.
-
-    ``labels`` has ``node`` and an initial ``label`` per node; ``edges`` has
-    ``src`` and ``dst`` node pairs (either direction suffices).  Each round
-    joins labels across edges and keeps the minimum, until no label changes.
-    The edges are materialized once, and every round's labels are
-    checkpointed to the shared checkpoint folder, so a round never
-    recomputes the edges and lineage stays short however many rounds a long
-    chain needs.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Map every node of ``edges`` (``src``, ``dst``) to the smallest node of its component.
+
+    Returns ``node`` and ``root``.  Each round takes the smallest root among a
+    node's neighbours and then the root's own root, so the distance left to
+    the smallest node shrinks by half or more each round and long chains need
+    few rounds.  Rounds are checkpointed to the shared folder: a lost executor
+    costs at most the current round.  Nodes without edges are not returned.
     """
-    ensure_checkpoint_dir(labels.sparkSession)
+    ensure_checkpoint_dir(edges.sparkSession)
     both = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        .where("src <> dst")
         .distinct()
         .checkpoint()
     )
-    current = labels.select("node", "label").checkpoint()
+    roots = both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("root"))
+    roots = roots.select("node", F.least("node", "root").alias("root")).checkpoint()
     while True:
-        offered = both.join(current.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (
-            current.join(best, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint()
+        offers = both.join(roots, both["dst"] == roots["node"]).groupBy("src").agg(F.min("root").alias("offer"))
+        nearer = roots.join(offers, roots["node"] == offers["src"]).select(
+            "node", F.col("root").alias("old"), F.least("root", "offer").alias("via")
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        current = updated.drop("_changed")
-        if changed == 0:
-            return current
+        above = roots.select(F.col("node").alias("via"), F.col("root").alias("above"))
+        updated = nearer.join(above, "via").select(
+            "node", F.least("via", "above").alias("root"), (F.least("via", "above") < F.col("old")).alias("moved")
+        ).checkpoint()
+        roots = updated.select("node", "root")
+        if updated.where("moved").isEmpty():
+            return roots
+
+
+def connected_components(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give every node the smallest label of its component.
+
+    ``labels`` has ``node`` and a ``label`` per node; ``edges`` has ``src``
+    and ``dst`` node pairs (either direction suffices).
+    """
+    roots = component_roots(edges)
+    rooted = labels.select("node", "label").join(roots, "node", "left").select(
+        "node", "label", F.coalesce("root", "node").alias("root")
+    )
+    best = rooted.groupBy("root").agg(F.min("label").alias("label"))
+    return rooted.select("node", "root").join(best, "root").select("node", "label")
