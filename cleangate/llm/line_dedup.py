@@ -22,20 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleangate.llm.inputs import read_documents
-from cleangate.session import fresh_dir
+from cleangate.llm.stored import stored
 
 MAX_EDITS = 2
 MIN_CHARS = 40
 _BLANKS = " \t\x0b\f\r"
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write an intermediate table to the shared folder and read it back."""
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def document_lines(docs: DataFrame) -> DataFrame:
     """Columns place (document id, document hash, line number), line and its hash, without blank lines."""
     lines = docs.select(
@@ -75,16 +68,21 @@ def candidate_pairs(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of hashes of distinct lines that share a segment, b no longer than a."""
     length = F.length("line")
     line = F.col("line")
-    segments = F.array(*(_key(line, length, s) for s in range(MAX_EDITS + 1)))
-    probes = F.array(*(_key(line, length - shorter, s, move) for shorter, s, move in _probes()))
+    segments = [_key(line, length, s) for s in range(MAX_EDITS + 1)]
+    probes = [_key(line, length - shorter, s, move) for shorter, s, move in _probes()]
     keyed = (
         lines.where(length >= MIN_CHARS)
-        .select("hash", length.alias("length"), segments.alias("segments"), probes.alias("probes"))
         .groupBy("hash")
-        .agg(F.any_value("length").alias("length"), F.any_value("segments").alias("segments"), F.any_value("probes").alias("probes"))
+        .agg(F.any_value(F.struct(length.alias("length"), F.array(*segments, *probes).alias("keys"))).alias("line"))
+        .select("hash", "line.length", "line.keys")
     )
-    index = keyed.select(F.explode("segments").alias("key"), F.col("hash").alias("b"), F.col("length").alias("b_length"))
-    probe = keyed.select(F.explode("probes").alias("key"), F.col("hash").alias("a"), F.col("length").alias("a_length"))
+
+    def side(name: str, first: int, count: int) -> DataFrame:
+        keys = F.explode(F.slice("keys", first, count)).alias("key")
+        return keyed.select(keys, F.col("hash").alias(name), F.col("length").alias(f"{name}_length"))
+
+    index = side("b", 1, len(segments))
+    probe = side("a", len(segments) + 1, len(probes))
     once = (F.col("a_length") > F.col("b_length")) | (F.col("a") > F.col("b"))
     return probe.join(index, "key").where(once).select("a", "b").distinct()
 
@@ -125,9 +123,9 @@ def within_edits(a_chars: Column, b_chars: Column) -> Column:
 
 def near_pairs(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of hashes of different lines within MAX_EDITS edits of each other."""
-    pairs = _stored(candidate_pairs(lines), "line-pairs")
+    pairs = stored(candidate_pairs(lines), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    texts = lines.join(wanted, "hash").groupBy("hash").agg(F.any_value("line").alias("line"))
+    texts = stored(lines.join(wanted, "hash").groupBy("hash").agg(F.any_value("line").alias("line")), "line-texts")
     chars = texts.select("hash", F.split("line", "").alias("chars"))
     first = chars.select(F.col("hash").alias("a"), F.col("chars").alias("a_chars"))
     second = chars.select(F.col("hash").alias("b"), F.col("chars").alias("b_chars"))
@@ -138,8 +136,8 @@ def near_pairs(lines: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per document hash ``doc``, the numbers (from 0) of its ``repeated`` lines."""
     lines = document_lines(docs)
-    seen = _stored(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")), "lines")
-    near = near_pairs(lines)
+    seen = stored(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")), "lines")
+    near = stored(near_pairs(lines), "near-lines")
     a_seen = seen.select(F.col("hash").alias("a"), F.col("first").alias("a_first"))
     b_seen = seen.select(F.col("hash").alias("b"), F.col("first").alias("b_first"))
     later = F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b"))

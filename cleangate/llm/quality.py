@@ -148,7 +148,9 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     ratios = fit_log_ratios(docs, labels.where("quality = 1").select("doc_id"))
     scored = text_statistics(docs).withColumn("score", score(F.col("endings"), ratios)).drop("endings")
-    kept = ~base_failed() & F.coalesce(F.col("score") >= MIN_SCORE, F.lit(False))
+    # The row number is never negative; it keeps Spark from computing the statistics again in each filter on ``kept``.
+    once = F.monotonically_increasing_id() >= 0
+    kept = ~base_failed() & F.coalesce(F.col("score") >= MIN_SCORE, F.lit(False)) & once
     return scored.withColumns({"base_failed": base_failed(), "kept": kept})
 
 

@@ -105,7 +105,7 @@ def _bucket_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 reached = [int(np.argmax(waiting))]
                 waiting[reached[0]] = False
                 for at in reached:
-                    near = np.bitwise_count(members[at] ^ members) <= RADIUS
+                    near = np.bitwise_count((members[at] ^ members).view(np.uint64)) <= RADIUS
                     new = np.flatnonzero(near & waiting)
                     waiting[new] = False
                     reached += new.tolist()
