@@ -16,7 +16,7 @@ from cleangate.plans.inputs import (
 from cleangate.operators.normalize import normalize_cell_values, rules_table
 from cleangate.operators.profile import unpivot_cells
 from cleangate.rules import CATEGORICAL, INTEGER, Policy, RuleSet, quote
-from cleangate.sources.tables import read_records, read_table
+from cleangate.sources.tables import read_table
 
 # Which table each audited rule set is meant for.
 RULE_SET_TABLES = (
@@ -73,7 +73,7 @@ def wide_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     grows with one expression per column, so thousands of columns profile
     the same way as a few.
     """
-    wide = read_records(spark, tables_dir, "wide_extract")
+    wide = read_table(spark, tables_dir, "wide_extract")
     rules = RuleSet.from_table(read_table(spark, tables_dir, "column_rules"), WIDE_RULE_SET)
     policy = Policy.from_table(read_table(spark, tables_dir, "token_lists"))
     cols = [c for c in wide.columns if c not in ("record_id", "file_id")]
@@ -111,7 +111,7 @@ def strict_integer_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         digits = F.regexp_replace(t, "^0+", "")
         n = F.length(digits)
         fits = (n < 10) | ((n == 10) & (digits <= F.lit("2147483647")))
-        strict = t.rlike("^[0-9]+$") & fits
+        strict = t.rlike("^[0-9]+\\z") & fits
         lenient = r.expression(inputs.policy) != F.lit(inputs.policy.sentinel)
         aggs.append(F.count_if(F.coalesce(strict, F.lit(False))).alias(f"__s{i}"))
         aggs.append(F.count_if(lenient).alias(f"__l{i}"))

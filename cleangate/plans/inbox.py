@@ -19,7 +19,7 @@ EXPECTED_HEADER = ",".join(EMPLOYEE_COLUMNS)
 
 def line_text(raw: Column) -> Column:
     """A line's bytes as text with invalid UTF-8 replaced by U+FFFD and no final CR."""
-    return F.regexp_replace(F.make_valid_utf8(raw.cast("string")), "\\r$", "")
+    return F.regexp_replace(F.make_valid_utf8(raw.cast("string")), "\\r\\z", "")
 
 
 def inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,23 +18,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     Catalyst prunes and pushes them into the Parquet reader.
     """
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan's rows over all cores when it has fewer splits than cores.
-
-    Parquet splits at row-group boundaries, so a small file written as one
-    row group is read by a single task, and the per-row cleaning that
-    follows would run on one core.  Such a scan is redistributed round-robin
-    (deterministic on retry); a large input already has more splits than
-    cores and is left exactly as planned, without an extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a record table that per-row cleaning runs over; see :func:`spread_small_scan`."""
-    return spread_small_scan(read_table(spark, tables_dir, name))

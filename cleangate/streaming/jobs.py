@@ -21,7 +21,6 @@ from cleangate.operators.normalize import normalize_table
 from cleangate.operators.publish import gate_and_publish
 from cleangate.rules import Policy, RuleSet, quote
 from cleangate.sources.files import read_landed_csv
-from cleangate.sources.tables import spread_small_scan
 from cleangate.streaming.batches import read_batches, run_batches, write_batch
 
 COUNTS_SCHEMA = T.StructType(
@@ -43,7 +42,7 @@ def running_error_counts(
     out = f"{state_dir}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        normalized = normalize_table(spread_small_scan(batch), rules, policy, keep=keep)
+        normalized = normalize_table(batch, rules, policy, keep=keep)
         counts = normalized.agg(*[F.count_if(F.col(quote(c)) == s).alias(f"__e{i}") for i, c in enumerate(cols)])
         entries = F.array(
             *[F.struct(F.lit(c).alias("column_name"), F.col(f"__e{i}").cast("bigint").alias("error_count"))
@@ -108,7 +107,7 @@ def staged_gate(
         # Rows are counted per (file, raw row) first, so the rules run once
         # per distinct raw row and after the shuffle, in parallel; a batch
         # read as fewer partitions than cores is spread first.
-        distinct = spread_small_scan(batch).groupBy("file_id", *[quote(c) for c in raw_cols]).agg(F.count(F.lit(1)).alias("__n"))
+        distinct = batch.groupBy("file_id", *[quote(c) for c in raw_cols]).agg(F.count(F.lit(1)).alias("__n"))
         normalized_rows = normalize_table(distinct, rules, policy, keep=("file_id", "__n"))
         n = F.col("__n")
         aggs = [F.sum(n).cast("bigint").alias("rows")]

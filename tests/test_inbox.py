@@ -49,3 +49,8 @@ def test_malformed_line_report_on_bytes(spark):
     assert got[1]["blank_lines"] == 2 and got[1]["header_lines"] == 1
     assert got[3]["lines"] == 0
     assert_same(report, duckdb_over(folder), inbox.MALFORMED_LINE_REPORT_SQL)
+
+
+def test_only_one_final_carriage_return_is_dropped(spark):
+    lines = spark.createDataFrame([(b"a\r\r",), (b"b\r",), (b"c\r\n",)], "raw binary")
+    assert [r[0] for r in lines.select(inbox.line_text(lines.raw)).collect()] == ["a\r", "b", "c\r\n"]
