@@ -15,9 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cleangate.llm.stored import stored
+
 _FACTOR = 0x9E3779B97F4A7C15
 _PLACES = "key bigint, doc bigint, first int, last int, twice boolean"
 _SEGMENTS = "key bigint, doc_id bigint, doc bigint, first int, content binary"
+#: Small batches are joined until they hold this many bytes.
+_BATCH_BYTES = 4_000_000
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _BATCH_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def window_keys(symbols: np.ndarray, size: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,7 +60,8 @@ def window_keys(symbols: np.ndarray, size: int, gram: int) -> tuple[np.ndarray,
 
 def shared_segments(
     docs: DataFrame,
-    split: Callable[[str], tuple[np.ndarray, Callable[[int, int], bytes]]],
+    symbols: Callable[[str], np.ndarray],
+    cutter: Callable[[str], Callable[[int, int], bytes]],
     size: int,
     gram: int,
     within_documents: bool,
@@ -54,8 +72,8 @@ def shared_segments(
     again in the same document.
 
     ``docs`` has doc_id, doc (a hash that tells documents apart) and text.
-    ``split`` turns a text into its symbols and a function giving the content
-    between two of them.
+    ``symbols`` turns a text into its symbols, ``cutter`` into a function that
+    gives the content between two of them.
     """
 
     names = ["key", "doc", "first", "last", "twice"]
@@ -63,7 +81,7 @@ def shared_segments(
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text in zip(batch.column("doc").to_pylist(), batch.column("text")):
-                keys, hashes = window_keys(split(text.as_py() or "")[0], size, gram)
+                keys, hashes = window_keys(symbols(text.as_py() or ""), size, gram)
                 if len(keys):
                     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
                     last = np.append(first[1:], len(keys)) - 1 + size
@@ -77,29 +95,25 @@ def shared_segments(
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, twice)], names)
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("doc", pa.int64())])
-        schema = schema.append(pa.field("first", pa.int32())).append(pa.field("content", pa.binary()))
+        names = ["key", "doc_id", "doc", "first", "content"]
         for batch in batches:
-            for row in range(batch.num_rows):
-                doc_id, doc, text, found = (batch.column(i)[row].as_py() for i in range(4))
-                between = split(text)[1]
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {"key": p["key"], "doc_id": doc_id, "doc": doc, "first": p["first"]}
-                        | {"content": between(p["first"], p["last"])}
-                        for p in found
-                    ],
-                    schema,
-                )
-
-    placed = docs.select("doc", "text").mapInArrow(places, _PLACES).repartition("key")
+            for doc_id, doc, text, found in zip(*batch.columns):
+                between = cutter(text.as_py())
+                key, first, last = found.values.flatten()
+                cut = pa.array(map(between, first.to_pylist(), last.to_pylist()), pa.binary())
+                columns = [key, pa.repeat(doc_id, len(key)), pa.repeat(doc, len(key)), first, cut]
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    placed = docs.select("doc", "text").mapInArrow(lambda batches: _gathered(places(batches)), _PLACES)
+    placed = placed.repartition("key")
     repeated = placed.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("twice").alias("twice"))
     repeated = repeated.where("n > 1 or twice").select("key")
     by_doc = placed.join(repeated, "key").groupBy("doc").agg(
         F.collect_set(F.struct("key", "first", "last")).alias("found")
     )
+    by_doc = stored(by_doc, "segments")
     wanted = docs.select("doc_id", "doc", "text").join(by_doc, "doc").select("doc_id", "doc", "text", "found")
-    return wanted.mapInArrow(contents, _SEGMENTS)
+    return wanted.mapInArrow(lambda batches: _gathered(contents(batches)), _SEGMENTS)
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

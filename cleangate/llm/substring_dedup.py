@@ -13,7 +13,7 @@ words; documents without an id come before all others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -30,10 +30,14 @@ WINDOW = 13
 _GRAM = 4
 
 
-def split_words(text: str):
+def word_symbols(text: str) -> np.ndarray:
     words = text.encode().split()
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-    return hashes, lambda first, last: b" ".join(words[first:last])
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def word_cutter(text: str) -> Callable[[int, int], bytes]:
+    words = text.encode().split()
+    return lambda first, last: b" ".join(words[first:last])
 
 
 class ReferenceBlock:
@@ -99,7 +103,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     Columns of those names are replaced.
     """
     keyed = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
-    segments = shared_segments(keyed, split_words, WINDOW, _GRAM, within_documents=False)
+    segments = shared_segments(keyed, word_symbols, word_cutter, WINDOW, _GRAM, within_documents=False)
     together = segments.repartition("key").sortWithinPartitions("key", "doc_id")
     spans = stored(together.mapInArrow(_parse_segments, "doc bigint, first int, last int"), "passages")
 

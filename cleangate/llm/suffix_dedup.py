@@ -17,7 +17,7 @@ Documents that share an id are ordered by content; repeated rows are one documen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -35,9 +35,13 @@ _GRAM = 32
 BATCH_BYTES = 2_000_000
 
 
-def split_bytes(text: str):
+def byte_symbols(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode(), np.uint8).astype(np.uint64)
+
+
+def byte_cutter(text: str) -> Callable[[int, int], bytes]:
     data = text.encode()
-    return np.frombuffer(data, np.uint8).astype(np.uint64), lambda first, last: data[first:last]
+    return lambda first, last: data[first:last]
 
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
@@ -162,7 +166,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     Columns of those names are replaced.
     """
     keyed = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
-    segments = shared_segments(keyed, split_bytes, WINDOW, _GRAM, within_documents=True)
+    segments = shared_segments(keyed, byte_symbols, byte_cutter, WINDOW, _GRAM, within_documents=True)
     together = segments.repartition("key").sortWithinPartitions("key", "doc_id", "doc", "first")
     spans = stored(together.mapInArrow(_find_repeats, "doc bigint, first int, last int"), "repeats")
 
