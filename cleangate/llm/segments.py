@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleangate.llm.stored import stored
@@ -105,10 +105,9 @@ def shared_segments(
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     placed = docs.select("doc", "text").mapInArrow(lambda batches: _gathered(places(batches)), _PLACES)
-    placed = placed.repartition("key")
-    repeated = placed.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("twice").alias("twice"))
-    repeated = repeated.where("n > 1 or twice").select("key")
-    by_doc = placed.join(repeated, "key").groupBy("doc").agg(
+    same_key = Window.partitionBy("key")
+    counted = placed.select("*", F.count("*").over(same_key).alias("n"), F.bool_or("twice").over(same_key).alias("again"))
+    by_doc = counted.where("n > 1 or again").groupBy("doc").agg(
         F.collect_set(F.struct("key", "first", "last")).alias("found")
     )
     by_doc = stored(by_doc, "segments")
