@@ -78,22 +78,27 @@ class RunLengthIndex:
 
     @staticmethod
     def _sort_suffixes(text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-        """Suffixes in order, and whether each shares ``window`` symbols with the one before it."""
-        size, length = len(text), 1
-        order, ranks, unique = _ranks(text)
+        """Suffixes in order, and whether each shares ``window`` symbols with the one before it.
+
+        Each round sorts by as many neighbouring ranks as fit into one number.
+        """
+        size, length, ranks, unique = len(text), 1, text, False
         known, ranks_known = length, ranks
         while not unique:
-            following = np.zeros(size, np.int64)
-            following[:-length] = ranks[length:] + 1
-            order, ranks, unique = _ranks(ranks * (size + 1) + following)
-            length *= 2
+            bits = int(ranks.max() + 1).bit_length()
+            parts, packed = 63 // bits, ranks
+            for ahead in range(length, parts * length, length):
+                following = np.zeros(size, np.int64)
+                following[:-ahead] = ranks[ahead:] + 1
+                packed = packed << bits | following
+            order, ranks, unique = _ranks(packed)
+            length *= parts
             if length <= window:
                 known, ranks_known = length, ranks
-        alike = np.zeros(size, bool)
-        if 2 * known >= window:
-            rest = np.minimum(order + window - known, size - 1)
-            begin, end = ranks_known[order], ranks_known[rest]
-            alike[1:] = (begin[1:] == begin[:-1]) & (end[1:] == end[:-1])
+        alike = np.concatenate(([False], np.ones(size - 1, bool)))
+        for ahead in (*range(0, window - known, known), window - known):
+            part = ranks_known[np.minimum(order + ahead, size - 1)]
+            alike[1:] &= part[1:] == part[:-1]
         return order, alike
 
     def repeats(self, window: int) -> np.ndarray:
