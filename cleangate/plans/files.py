@@ -118,7 +118,9 @@ def _fingerprint(elements: DataFrame, element_cols: list[str]) -> DataFrame:
     Two independent 64-bit hashes are summed exactly (as decimals) together
     with the element count; equal sets always get equal fingerprints.
     """
+    # Hashes pass over NULLs, so which values are NULL is hashed too.
     cols = [F.col(quote(c)) for c in element_cols]
+    cols += [c.isNull() for c in cols]
     h1 = F.xxhash64(F.lit("cleangate-content-1"), *cols).cast("decimal(38,0)")
     h2 = F.xxhash64(F.lit("cleangate-content-2"), *cols).cast("decimal(38,0)")
     return elements.groupBy("file_id").agg(
@@ -145,7 +147,8 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     candidates = (
         keyed.withColumn("original_file_id", F.first("file_id").over(order))
         .withColumn("original_name", F.first("file_name").over(order))
-        .where(F.col("file_id") != F.col("original_file_id"))
+        .withColumn("original_delivered_at", F.first("delivered_at").over(order))
+        .where(F.col("delivered_at") > F.col("original_delivered_at"))
         .select("file_id", "original_file_id", "elements", (F.col("file_name") == F.col("original_name")).alias("same_name"))
     )
     # Exact check: every element of the candidate is present in the original.
@@ -303,7 +306,8 @@ REDELIVERED_FILES_SQL = (
     "c AS (SELECT file_id, string_agg(element, chr(10) ORDER BY element) AS content FROM e GROUP BY file_id), "
     "s AS (SELECT c.file_id, c.content, l.file_name, l.delivered_at FROM c JOIN landing_files l USING (file_id) "
     "WHERE l.channel = 'staged'), "
-    "o AS (SELECT *, first_value(file_id) OVER w AS original_file_id, first_value(file_name) OVER w AS original_name "
+    "o AS (SELECT *, first_value(file_id) OVER w AS original_file_id, first_value(file_name) OVER w AS original_name, "
+    "first_value(delivered_at) OVER w AS original_delivered_at "
     "FROM s WINDOW w AS (PARTITION BY content ORDER BY delivered_at, file_id)) "
-    "SELECT file_id, original_file_id, file_name = original_name AS same_name FROM o WHERE file_id <> original_file_id"
+    "SELECT file_id, original_file_id, file_name = original_name AS same_name FROM o WHERE delivered_at > original_delivered_at"
 )

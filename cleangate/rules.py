@@ -33,9 +33,6 @@ CATEGORICAL = "categorical"
 # A column with rules of several kinds takes the first kind in this order.
 KIND_PRECEDENCE = (TEXT, INTEGER, CATEGORICAL)
 
-# Configuration tables larger than this are refused rather than collected.
-MAX_CONFIG_ROWS = 1_000_000
-
 # The shipped employee table: nine string columns in file order.
 EMPLOYEE_COLUMNS = (
     "Education",
@@ -69,7 +66,7 @@ class Policy:
         tokens are counted by the gate and a single ``sentinel`` token, when
         present, replaces the default sentinel.
         """
-        rows = _collect_config(token_lists.select("list_name", "token").distinct())
+        rows = token_lists.select("list_name", "token").collect()
         lists: dict[str, list[str]] = {}
         for r in rows:
             if r["list_name"] is None or r["token"] is None:
@@ -153,29 +150,22 @@ class RuleSet:
     name: str
     rules: tuple[Rule, ...] = field(default_factory=tuple)
 
-    def kinds_by_column(self) -> dict[str, list[Rule]]:
-        out: dict[str, list[Rule]] = {}
-        for r in self.rules:
-            out.setdefault(r.column, []).append(r)
-        return out
-
-    def rule_for(self, column: str) -> Rule | None:
-        """The rule that applies to ``column``, honoring kind precedence."""
-        candidates = self.kinds_by_column().get(column, [])
+    def by_column(self) -> dict[str, Rule]:
+        """The rule that applies to each ruled column, honoring kind precedence."""
+        chosen: dict[str, Rule] = {}
         for kind in KIND_PRECEDENCE:
-            for r in candidates:
+            for r in self.rules:
                 if r.kind == kind:
-                    return r
-        return None
+                    chosen.setdefault(r.column, r)
+        return chosen
+
+    def rule_for(self, column: str) -> Rule | None:
+        return self.by_column().get(column)
 
     def applied_to(self, columns: list[str]) -> list[Rule]:
         """Rules for the given columns in their order; unruled columns drop out."""
-        chosen = []
-        for c in columns:
-            r = self.rule_for(c)
-            if r is not None:
-                chosen.append(r)
-        return chosen
+        chosen = self.by_column()
+        return [chosen[c] for c in columns if c in chosen]
 
     @staticmethod
     def from_table(column_rules: DataFrame, rule_set: str) -> "RuleSet":
@@ -183,10 +173,11 @@ class RuleSet:
 
         Repeated rows are copies and are read once.
         """
-        rows = _collect_config(
+        rows = (
             column_rules.where(F.col("rule_set") == rule_set)
             .select("column_name", "rule_kind", "fold_accents", "allowed_values")
             .dropDuplicates(["column_name", "rule_kind"])
+            .collect()
         )
         rules = []
         for r in sorted(rows, key=lambda r: (r["column_name"], r["rule_kind"])):
@@ -218,13 +209,8 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _collect_config(df: DataFrame) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError("configuration table is too large to compile into a plan")
-    return rows
-
-
 def sql_string(value: str) -> str:
-    """``value`` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a Spark SQL string, whether or not the parser reads backslashes as escapes."""
+    if "\\" in value or "'" in value:
+        return f"CAST(X'{value.encode().hex()}' AS STRING)"
+    return f"'{value}'"
