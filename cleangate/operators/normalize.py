@@ -63,7 +63,7 @@ def normalize_cell_values(values: DataFrame, rules: DataFrame, policy: Policy, v
     """Normalize a long table of (``column_name``, ``value``) cells by rules held as data.
 
     ``rules`` is a :func:`rules_table`.  Each cell takes its column's kind,
-    folding flag and domain from a broadcast join with the rules, so the
+    folding flag and domain from a join with the rules, so the
     plan has the same size however many columns there are; cells of
     columns without a rule get a NULL ``normalized``.  Apply it to distinct
     values (after counting them) so each rule runs once per distinct value.
@@ -81,5 +81,5 @@ def normalize_cell_values(values: DataFrame, rules: DataFrame, policy: Policy, v
         .when(F.col("kind") == INTEGER, integer)
         .when(F.col("kind") == CATEGORICAL, categorical)
     )
-    joined = values.join(F.broadcast(rules), "column_name", "left")
+    joined = values.join(rules, "column_name", "left")
     return joined.withColumn("normalized", normalized).drop("kind", "fold", "domain")

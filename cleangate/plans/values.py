@@ -284,7 +284,7 @@ def domain_mapping_suggestions(spark: SparkSession, tables_dir: str) -> DataFram
     )
     return (
         invalid.withColumn("loose", loose_spelling(F.col("raw_value")))
-        .join(F.broadcast(domains), ["column_name", "loose"])
+        .join(domains, ["column_name", "loose"])
         .select("column_name", "raw_value", "suggested_value", "cells")
     )
 
