@@ -8,8 +8,12 @@ always stay.
 Lines within k edits of each other share at least one of k + 1 segments of the
 shorter line, moved by at most k.  Distinct lines are therefore indexed by
 their segments and lengths, and probed with the few substrings that a line of
-each possible length could have kept.  Pairs that meet are checked with a
-bit-parallel edit distance over the 2k + 1 diagonals around the main one.
+each possible length could have kept.  Pairs that meet, and whose characters
+occur about equally often, are checked with a bit-parallel edit distance over
+the 2k + 1 diagonals around the main one.
+
+Documents that share an id are read as one: of equal lines with the same number
+in several of them, none repeats the others.
 
 Everything is computed with Spark's built-in functions.  A null text stays null.
 """
@@ -18,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleangate.llm.inputs import read_documents
@@ -27,17 +31,22 @@ from cleangate.llm.stored import stored
 MAX_EDITS = 2
 MIN_CHARS = 40
 _BLANKS = " \t\x0b\f\r"
+_BEFORE_ALL = -(1 << 63)
 
 
 def document_lines(docs: DataFrame) -> DataFrame:
-    """Columns place (document id, document hash, line number), line and its hash, without blank lines."""
+    """Columns doc (document hash), number, line and place, without blank lines.
+
+    ``place`` orders lines by document id and line number in one number, which Spark can
+    aggregate in a hash table.  Null ids come first.
+    """
     lines = docs.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
-    place = F.struct("doc_id", "doc", "number").alias("place")
-    return lines.where(F.translate("line", _BLANKS, "") != "").select(
-        place, "line", F.xxhash64("line").alias("hash")
+        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_BEFORE_ALL)).cast("decimal(20,0)").alias("id"),
+        F.xxhash64("doc_id", "text").alias("doc"),
+        F.posexplode(F.split("text", "\n")).alias("number", "line"),
     )
+    place = F.col("id") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("number").cast("decimal(10,0)")
+    return lines.where(F.translate("line", _BLANKS, "") != "").select("doc", "number", "line", place.alias("place"))
 
 
 def _segment(length: Column, number: int) -> tuple[Column, Column]:
@@ -64,27 +73,32 @@ def _key(line: Column, length: Column, number: int, move: int = 0) -> Column:
     return F.xxhash64(length, F.lit(number), F.substring(line, start + move, size))
 
 
-def candidate_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of hashes of distinct lines that share a segment, b no longer than a."""
-    length = F.length("line")
-    line = F.col("line")
+def shared_keys(lines: DataFrame) -> DataFrame:
+    """Columns key, hash and indexed: segments (indexed) and probes of distinct lines that meet another line's."""
+    line, length = F.col("line"), F.col("length")
     segments = [_key(line, length, s) for s in range(MAX_EDITS + 1)]
     probes = [_key(line, length - shorter, s, move) for shorter, s, move in _probes()]
     keyed = (
         lines.where(length >= MIN_CHARS)
-        .groupBy("hash")
-        .agg(F.any_value(F.struct(length.alias("length"), F.array(*segments, *probes).alias("keys"))).alias("line"))
-        .select("hash", "line.length", "line.keys")
+        .select("hash", F.posexplode(F.array(*segments, *probes)).alias("at", "key"))
+        .select("key", "hash", (F.col("at") < len(segments)).alias("indexed"))
+    )
+    same_key = Window.partitionBy("key")
+    met = keyed.select(
+        "*",
+        F.bool_or("indexed").over(same_key).alias("any_indexed"),
+        (F.min("hash").over(same_key) != F.max("hash").over(same_key)).alias("others"),
     )
+    return met.where("any_indexed and others").select("key", "hash", "indexed")
 
-    def side(name: str, first: int, count: int) -> DataFrame:
-        keys = F.explode(F.slice("keys", first, count)).alias("key")
-        return keyed.select(keys, F.col("hash").alias(name), F.col("length").alias(f"{name}_length"))
 
-    index = side("b", 1, len(segments))
-    probe = side("a", len(segments) + 1, len(probes))
-    once = (F.col("a_length") > F.col("b_length")) | (F.col("a") > F.col("b"))
-    return probe.join(index, "key").where(once).select("a", "b").distinct()
+def _signature(chars: Column) -> Column:
+    """One bit per kind of character, set if it occurs an odd number of times; an edit changes at most two."""
+    return F.aggregate(
+        chars,
+        F.lit(0).cast("bigint"),
+        lambda bits, char: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(char))),
+    )
 
 
 def within_edits(a_chars: Column, b_chars: Column) -> Column:
@@ -121,30 +135,61 @@ def within_edits(a_chars: Column, b_chars: Column) -> Column:
     return last.between(0, width - 1) & (reached.bitwiseAND(1) == 1)
 
 
-def near_pairs(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of hashes of different lines within MAX_EDITS edits of each other."""
-    pairs = stored(candidate_pairs(lines), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    texts = stored(lines.join(wanted, "hash").groupBy("hash").agg(F.any_value("line").alias("line")), "line-texts")
-    chars = texts.select("hash", F.split("line", "").alias("chars"))
-    first = chars.select(F.col("hash").alias("a"), F.col("chars").alias("a_chars"))
-    second = chars.select(F.col("hash").alias("b"), F.col("chars").alias("b_chars"))
-    both = pairs.join(first, "a").join(second, "b")
-    return both.where(within_edits(F.col("a_chars"), F.col("b_chars"))).select("a", "b")
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The hashes of lines ``later`` that are within MAX_EDITS edits of their line ``earlier``."""
+    later = texts.select(F.col("hash").alias("later"), F.col("chars").alias("later_chars"))
+    earlier = texts.select(F.col("hash").alias("earlier"), F.col("chars").alias("earlier_chars"))
+    both = pairs.distinct().join(later, "later").join(earlier, "earlier")
+    return both.where(within_edits(F.col("later_chars"), F.col("earlier_chars"))).select(F.col("later").alias("hash")).distinct()
+
+
+def near_earlier_lines(lines: DataFrame) -> DataFrame:
+    """Column hash: the distinct lines within MAX_EDITS edits of a different, earlier one.
+
+    Each line is first compared with the earliest line under each of its keys.
+    That settles most lines of a large family of variants, so that only the
+    others have to be compared with everything they share a key with.
+    """
+    keys = stored(shared_keys(lines), "line-keys")
+    chars = F.split("line", "")
+    texts = lines.join(keys.select("hash").distinct(), "hash", "left_semi").select(
+        "hash", "first", chars.alias("chars"), _signature(chars).alias("signature")
+    )
+    texts = stored(texts, "line-texts")
+    placed = keys.join(texts.drop("chars"), "hash")
+
+    earliest = F.min(F.when(F.col("indexed"), F.struct("first", "hash"))).over(Window.partitionBy("key"))
+    led = placed.withColumn("earliest", earliest).where("first > earliest.first")
+    settled = _verified(led.select(F.col("hash").alias("later"), F.col("earliest.hash").alias("earlier")), texts)
+    settled = stored(settled, "settled-lines")
+
+    open_ = placed.join(settled.withColumn("settled", F.lit(True)), "hash", "left")
+    probe, index = open_.where("not indexed").alias("a"), open_.where("indexed").alias("b")
+    a_later = F.col("a.first") > F.col("b.first")
+    pairs = probe.join(
+        index,
+        (F.col("a.key") == F.col("b.key"))
+        & (F.col("a.hash") != F.col("b.hash"))
+        & F.when(a_later, F.col("a.settled").isNull()).otherwise(F.col("b.settled").isNull())
+        & (F.bit_count(F.col("a.signature").bitwiseXOR(F.col("b.signature"))) <= 2 * MAX_EDITS),
+    ).select(
+        F.when(a_later, F.col("a.hash")).otherwise(F.col("b.hash")).alias("later"),
+        F.when(a_later, F.col("b.hash")).otherwise(F.col("a.hash")).alias("earlier"),
+    )
+    return settled.unionByName(_verified(pairs, texts))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Per document hash ``doc``, the numbers (from 0) of its ``repeated`` lines."""
     lines = document_lines(docs)
-    seen = stored(lines.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("n")), "lines")
-    near = stored(near_pairs(lines), "near-lines")
-    a_seen = seen.select(F.col("hash").alias("a"), F.col("first").alias("a_first"))
-    b_seen = seen.select(F.col("hash").alias("b"), F.col("first").alias("b_first"))
-    later = F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b"))
-    near_later = near.join(a_seen, "a").join(b_seen, "b").select(later.alias("hash")).distinct()
-    doubtful = seen.join(near_later.withColumn("near", F.lit(True)), "hash", "left").where("n > 1 or near")
-    repeated = lines.select("place", "hash").join(doubtful, "hash").where("near or place > first")
-    return repeated.groupBy("place.doc").agg(F.collect_set("place.number").alias("repeated"))
+    distinct = lines.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    distinct = distinct.select("*", F.xxhash64("line").alias("hash"), F.length("line").alias("length"))
+    distinct = stored(distinct, "lines")
+    near = stored(near_earlier_lines(distinct).withColumn("near", F.lit(True)), "near-lines")
+    doubtful = distinct.select("hash", "first", "n").join(near, "hash", "left").where("n > 1 or near")
+    found = lines.select("doc", "number", "place", F.xxhash64("line").alias("hash")).join(doubtful, "hash")
+    repeated = found.where("near or place > first")
+    return repeated.groupBy("doc").agg(F.collect_set("number").alias("repeated"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:

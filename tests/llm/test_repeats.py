@@ -117,6 +117,18 @@ def test_repeated_lines(spark):
     assert {r.doc_id: r.text for r in result.collect()} == expected
 
 
+def test_family_of_line_variants(spark):
+    """Made-up lines that all share most of their text, some within reach of each other and some not."""
+    rng = random.Random(8)
+    line = "the report of page 0000 was sent to all members of the board in good time"
+    variants = [changed(line.replace("0000", str(n)), rng.randint(0, 2), rng) for n in range(950, 1050)]
+    docs = [(n, variant) for n, variant in enumerate(variants)] + [(None, line), (7, "another line under the same id")]
+    result = line_dedup.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    gone = {r.doc_id for r in result.collect() if r.n_removed}
+    ordered = [line, *variants]
+    assert gone == {n - 1 for n in range(1, 101) if any(same_line(ordered[n], other) for other in ordered[:n])}
+
+
 @pytest.mark.parametrize(
     "remove",
     [suffix_dedup.remove_repeated_bytes, substring_dedup.remove_earlier_passages, line_dedup.remove_repeated_lines],
