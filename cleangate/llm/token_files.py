@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from io import BytesIO
 from typing import NamedTuple
 
@@ -56,7 +57,11 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        size = self.tokenizer.get_vocab_size()
+        self.id_type = "<u2" if size <= 1 << 16 else "<u4"
+        ids = np.arange(size, dtype=self.id_type)
+        self.stored_ids = [one.tobytes() for one in ids]
+        self.model = self.tokenizer.model
         self.letters = {i: symbol for i, symbol in enumerate(_byte_symbols())}
         self.pieces = Cache(self._encode_piece)
         self.words = Cache(self._encode_word)
@@ -79,12 +84,18 @@ class TextEncoder:
 
     def _encode_word(self, word: str) -> bytes:
         symbols = word.encode().decode("latin-1").translate(self.letters)
-        return np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.id_type).tobytes()
+        return b"".join([self.stored_ids[t.id] for t in self.model.tokenize(symbols)])
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.id_type).tobytes()
 
 
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str) -> TextEncoder:
+    """The encoder of a Python worker, which keeps its known words from task to task."""
+    return TextEncoder(tokenizer_json)
+
+
 def _byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     own = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -183,11 +194,11 @@ def write_token_shards(docs: DataFrame, tokenizer_path: str, folder: str, id_col
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer.value), None
+        encoder = text_encoder(tokenizer.value)
+        end = np.array([END], encoder.id_type).tobytes()
         keys, lengths = [], []
         shard = TaskContext.get().partitionId()
         with shared_files.create(folder, f"tokens-{shard:06d}", ".ids") as (ids_path, stream):
-            end = np.array([END], encoder.id_type).tobytes()
             for batch in batches:
                 keys += batch.column(0).to_pylist()
                 for text in batch.column(1):
