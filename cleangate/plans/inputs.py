@@ -56,10 +56,6 @@ class EmployeeInputs:
         return F.col(column) == F.lit(self.policy.sentinel)
 
 
-def employee_attribute_columns() -> list[str]:
-    return list(EMPLOYEE_COLUMNS)
-
-
 # Reference SQL (DuckDB dialect) of the shipped rule set over raw_employees,
 # used as an independent statement of what normalization returns.  Tokens
 # and domains are read from the token_lists and column_rules tables.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cleangate.functions.text import is_null_like
 from cleangate.operators.gate import (
     Tolerance,
-    column_counts,
     first_failure,
     gate_failures,
     gate_profile,
@@ -242,12 +241,6 @@ def exact_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def file_column_counts(inputs: EmployeeInputs) -> DataFrame:
-    """Per file and normalized column: rows, null-like and sentinel cells."""
-    cols = inputs.normalized_columns()
-    return column_counts(file_gate_profile(inputs), cols, by=("file_id",))
-
-
 __all__ = [
     "RECORD_KEYS",
     "all_gate_failures",
