@@ -6,6 +6,7 @@ smaller id.  Spark brings the segments that can hold the same windows together
 reference block that the next document is parsed against.  Each factor is the
 longest continuation of a reference match.  A window that crosses the end of a
 factor can still occur elsewhere in the block, so all those are looked up too.
+Segments too many for one block are compared window by window in Spark instead.
 
 Windows are judged on the input, not on what is left.  A null text has no
 words; documents without an id come before all others.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cleangate.llm.inputs import read_documents
-from cleangate.llm.segments import covered, shared_segments, with_spans
+from cleangate.llm.segments import covered, crowded_repeats, shared_segments, with_spans
 from cleangate.llm.stored import stored
 
 WINDOW = 13
@@ -40,6 +41,11 @@ def word_cutter(text: str) -> Callable[[int, int], bytes]:
     return lambda first, last: b" ".join(words[first:last])
 
 
+def _windows(content: bytes) -> Iterator[bytes]:
+    words = content.split(b" ")
+    return (b" ".join(words[i : i + WINDOW]) for i in range(len(words) - WINDOW + 1))
+
+
 class ReferenceBlock:
     """Word sequences of earlier documents, indexed by their windows."""
 
@@ -103,9 +109,11 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     Columns of those names are replaced.
     """
     keyed = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
-    segments = shared_segments(keyed, word_symbols, word_cutter, WINDOW, _GRAM, within_documents=False)
-    together = segments.repartition("key").sortWithinPartitions("key", "doc_id")
-    spans = stored(together.mapInArrow(_parse_segments, "doc bigint, first int, last int"), "passages")
+    segments, crowded = shared_segments(keyed, word_symbols, word_cutter, WINDOW, _GRAM, within_documents=False)
+    together = segments.drop("last").repartition("key").sortWithinPartitions("key", "doc_id")
+    spans = together.mapInArrow(_parse_segments, "doc bigint, first int, last int")
+    several = crowded_repeats(crowded, _windows, WINDOW, within_documents=False)
+    spans = stored(spans.unionByName(several), "passages")
 
     @F.arrow_udf("struct<kept:string,n_words:bigint,n_removed:bigint>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:

@@ -10,6 +10,7 @@ transform, kept as runs; in repetitive text there are few.  Stepping backwards
 through the runs streams all segments at once past the index.  Rows of the
 index that share WINDOW bytes are neighbours; each such interval keeps its
 earliest position, and a string found at any other place is a repeat.
+Segments too many for one batch are compared string by string in Spark instead.
 
 Bytes are those of the UTF-8 text, so what is left may not be valid text.
 Documents that share an id are ordered by content; repeated rows are one document.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleangate.llm.inputs import read_documents
-from cleangate.llm.segments import covered, shared_segments, with_spans
+from cleangate.llm.segments import covered, crowded_repeats, shared_segments, with_spans
 from cleangate.llm.stored import stored
 
 WINDOW = 100
@@ -54,6 +55,10 @@ def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
     return order, ranks, bool(new[1:].all())
 
 
+def _strings(content: bytes) -> Iterator[bytes]:
+    return (content[i : i + WINDOW] for i in range(len(content) - WINDOW + 1))
+
+
 class RunLengthIndex:
     """A run-compressed Burrows-Wheeler transform of segments, each ended by a separator of its own."""
 
@@ -171,9 +176,11 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     Columns of those names are replaced.
     """
     keyed = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
-    segments = shared_segments(keyed, byte_symbols, byte_cutter, WINDOW, _GRAM, within_documents=True)
-    together = segments.repartition("key").sortWithinPartitions("key", "doc_id", "doc", "first")
-    spans = stored(together.mapInArrow(_find_repeats, "doc bigint, first int, last int"), "repeats")
+    segments, crowded = shared_segments(keyed, byte_symbols, byte_cutter, WINDOW, _GRAM, within_documents=True)
+    together = segments.drop("last").repartition("key").sortWithinPartitions("key", "doc_id", "doc", "first")
+    spans = together.mapInArrow(_find_repeats, "doc bigint, first int, last int")
+    several = crowded_repeats(crowded, _strings, WINDOW, within_documents=True)
+    spans = stored(spans.unionByName(several), "repeats")
 
     @F.arrow_udf("struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:

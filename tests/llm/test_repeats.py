@@ -7,10 +7,12 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cleangate.llm import line_dedup, substring_dedup, suffix_dedup
+from cleangate.llm import line_dedup, segments, substring_dedup, suffix_dedup
 
 SCHEMA = "doc_id long, text string, doc string"
+SCHEMA_KEYED = "doc_id long, doc long, text string"
 
 
 def made_documents(alphabet, blank, seed):
@@ -31,7 +33,9 @@ def digest(data):
     return hashlib.sha256(data).hexdigest()
 
 
-def test_repeated_bytes(spark):
+@pytest.mark.parametrize("crowded", [segments.CROWDED, 2000, 0])
+def test_repeated_bytes(spark, monkeypatch, crowded):
+    monkeypatch.setattr(segments, "CROWDED", crowded)
     docs = made_documents("abé\0 \n", "", 1)
     seen, expected = set(), {}
     for doc_id, text, _ in docs:
@@ -50,7 +54,9 @@ def test_repeated_bytes(spark):
     assert found == expected
 
 
-def test_earlier_passages(spark):
+@pytest.mark.parametrize("crowded", [segments.CROWDED, 200, 0])
+def test_earlier_passages(spark, monkeypatch, crowded):
+    monkeypatch.setattr(segments, "CROWDED", crowded)
     docs = made_documents("ab c ", " ", 2)
     first, expected = {}, {}
     size = substring_dedup.WINDOW
@@ -70,6 +76,21 @@ def test_earlier_passages(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in result.collect()} == expected
 
 
+def test_no_task_gets_all_segments_of_a_crowded_key(spark, monkeypatch):
+    """Made-up documents that share one passage, each with other text around it."""
+    monkeypatch.setattr(segments, "CROWDED", 5000)
+    rng = random.Random(5)
+    passage = "".join(rng.choices("abcdefgh", k=150))
+    around = ["".join(rng.choices("abcdefgh", k=200)) for _ in range(200)]
+    docs = spark.createDataFrame([(n, n, x[:100] + passage + x[100:]) for n, x in enumerate(around)], SCHEMA_KEYED)
+    few, many = segments.shared_segments(
+        docs, suffix_dedup.byte_symbols, suffix_dedup.byte_cutter, suffix_dedup.WINDOW, 32, within_documents=True
+    )
+    sizes = [r.size for r in few.groupBy("key").agg(F.sum(F.length("content")).alias("size")).collect()]
+    assert max(sizes, default=0) <= 5000
+    assert many.select("content").distinct().count() > 100
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
