@@ -1,15 +1,18 @@
 """Main text of web pages, without the templates of their sites.
 
 Every element subtree is hashed.  Spark counts, per host, in how many
-different surroundings each subtree stands; one that recurs in many is part of
-the site's template and is deleted from all pages of that host.  A subtree
+different surroundings each subtree stands; one that recurs in many, measured
+by the number of the host's pages, is part of the site's template and is
+deleted from all pages of that host.  A subtree
 that recurs only because whole articles were copied stands in the same
 surroundings each time and stays.  Paragraphs, headings and other prose inside
 an article always stay.
 
 Elements that never hold main text by their kind (navigation, forms, scripts
-and so on) or by their class, id or role are left out as well.  A null page
-has an empty text.
+and so on) or by a whole class name or role are left out as well.  Ids are not
+asked, since they often name what a section is about, and sections and headings
+are never judged by name.  Headers, footers and asides within the main part
+stay unless they recur.  A null page has an empty text.
 """
 
 from __future__ import annotations
@@ -26,12 +29,17 @@ from xxhash import xxh3_64_intdigest
 from cleangate.llm.inputs import read_table
 from cleangate.session import ensure_checkpoint_dir
 
-#: Surroundings in which a subtree must recur on a host to count as template.
+#: Surroundings in which a subtree must recur on a large host to count as template.
 MIN_SURROUNDINGS = 20
+#: On smaller hosts, this share of the pages is enough, but never fewer than LEAST_SURROUNDINGS.
+TEMPLATE_SHARE = 0.25
+LEAST_SURROUNDINGS = 3
 
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _RAW = set("script style textarea title noscript iframe template svg math object select".split())
-_DROPPED = _RAW | set("head nav header footer aside form button dialog menu canvas audio video".split())
+_DROPPED = _RAW | set("head nav form button dialog menu canvas audio video".split())
+_EDGES = {"header", "footer", "aside"}
+_NOT_BY_NAME = set("article main body section h1 h2 h3 h4 h5 h6".split())
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
     "samp small span strike strong sub sup time tt u var wbr".split()
@@ -40,16 +48,17 @@ _PROSE = _INLINE | set("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd tab
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _CLOSES_P = _PROSE - _INLINE - {"li", "dt", "dd", "tr", "td", "th"} | set("div section article main aside nav header footer form hr address details fieldset".split())
 _BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|newsletter|subscribe|"
+    r"(?:^|\s)(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notices?|newsletter|subscribe|"
     r"subscription|popup|modal|overlay|nav|navbar|navigation|menu|breadcrumbs?|sidebar|side|widget|related|recommended|"
     r"share|sharing|social|comments?|disqus|replies|footer|header|masthead|copyright|login|signup|search|pagination|pager|"
-    r"alert|toolbar|contentinfo|complementary|dialog)(?:$|[\s_-])",
+    r"alert|toolbar|contentinfo|complementary|dialog)(?:$|\s)",
     re.I,
 )
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|$)", re.S
 )
 _NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_ROLES = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 _SPACE = re.compile(r"[\s\x1c-\x1f]+")
 
@@ -57,11 +66,14 @@ _SPACE = re.compile(r"[\s\x1c-\x1f]+")
 class Element:
     """An element with its children in page order, texts as strings."""
 
-    __slots__ = ("name", "naming", "hidden", "children", "digest")
+    __slots__ = ("name", "naming", "boilerplate", "hidden", "children", "digest")
 
     def __init__(self, name: str, attributes: str = ""):
         self.name = name
         self.naming = " ".join("".join(m) for m in _NAMING.findall(attributes)) if attributes else ""
+        self.boilerplate = bool(
+            self.naming and name not in _NOT_BY_NAME and _BOILERPLATE.search(" ".join("".join(m) for m in _ROLES.findall(attributes)))
+        )
         self.hidden = bool(attributes and _HIDDEN.search(attributes))
         self.children: list[Element | str] = []
         self.digest = 0
@@ -126,9 +138,7 @@ def hash_subtrees(root: Element) -> list[tuple[Element, Element]]:
 
 
 def _never_main(element: Element) -> bool:
-    return element.name in _DROPPED or element.hidden or bool(
-        element.naming and element.name not in ("article", "main", "body") and _BOILERPLATE.search(element.naming)
-    )
+    return element.name in _DROPPED or element.hidden or element.boilerplate
 
 
 def _region(order: list[tuple[Element, Element]]) -> str | None:
@@ -143,6 +153,18 @@ def _may_be_template(element: Element, region: str | None) -> bool:
     return not (region and element.name in _PROSE) and not _never_main(element)
 
 
+def _candidates(order: list[tuple[Element, Element]], region: str | None) -> list[tuple[Element, Element]]:
+    """What could be template; headers, footers and asides outside the main part go anyway."""
+    within: set[int] = set()
+    found = []
+    for element, parent in order:
+        if id(parent) in within or element.name == region:
+            within.add(id(element))
+        if _may_be_template(element, region) and (element.name not in _EDGES or id(element) in within):
+            found.append((element, parent))
+    return found
+
+
 def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
     """The text blocks of a page's main part, one per line, without ``template`` subtrees.
 
@@ -162,6 +184,8 @@ def main_text(html: str | None, template: frozenset[int] = frozenset()) -> str:
                 blocks[-1].append(node)
         elif node.name == "br":
             blocks[-1].append(" ")
+        elif node.name in _EDGES and not (region and inside):
+            continue
         elif not _never_main(node) and not (node.digest in template and _may_be_template(node, region)):
             breaks = [(None, inside)] * (node.name not in _INLINE)
             within = inside or node.name == region
@@ -181,8 +205,8 @@ def subtree_places(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page, html in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 root = parse(html)
-                region = _region(order := _walk(root))
-                found = [pair for pair in order if _may_be_template(pair[0], region)]
+                order = _walk(root)
+                found = _candidates(order, _region(order))
                 if found:
                     hash_subtrees(root)
                 rows += {(host, page, element.digest, parent.digest) for element, parent in found}
@@ -197,11 +221,16 @@ def subtree_places(pages: DataFrame) -> DataFrame:
     return columns.mapInArrow(places, "host string, page bigint, subtree bigint, parent bigint")
 
 
-def template_subtrees(places: DataFrame, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
-    """Per host, the subtrees that recur in at least so many different surroundings."""
+def template_subtrees(places: DataFrame, host_pages: DataFrame, min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
+    """Per host, the subtrees that recur in enough different surroundings for its number of pages.
+
+    ``host_pages`` has host and n_pages.
+    """
     surroundings = places.select("host", "subtree", "parent").distinct()
-    counted = surroundings.groupBy("host", "subtree").count()
-    return counted.where(F.col("count") >= min_surroundings).select("host", "subtree")
+    counted = surroundings.groupBy("host", "subtree").count().where(F.col("count") >= LEAST_SURROUNDINGS)
+    share = F.greatest(F.lit(LEAST_SURROUNDINGS), F.ceil(F.col("n_pages") * TEMPLATE_SHARE))
+    enough = F.col("count") >= F.least(F.lit(min_surroundings), share)
+    return counted.join(host_pages, "host").where(enough).select("host", "subtree")
 
 
 def extract_main_text(pages: DataFrame, *, into: str = "text", min_surroundings: int = MIN_SURROUNDINGS) -> DataFrame:
@@ -210,7 +239,8 @@ def extract_main_text(pages: DataFrame, *, into: str = "text", min_surroundings:
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     keyed = pages.withColumn("_page", F.xxhash64("url", "html"))
     places = subtree_places(keyed.select(host.alias("host"), F.col("_page").alias("page"), "html")).checkpoint()
-    found = places.join(template_subtrees(places, min_surroundings), ["host", "subtree"])
+    host_pages = pages.groupBy(host.alias("host")).agg(F.count("*").alias("n_pages"))
+    found = places.join(template_subtrees(places, host_pages, min_surroundings), ["host", "subtree"])
     by_page = found.groupBy(F.col("page").alias("_page")).agg(F.collect_set("subtree").alias("_template"))
 
     @F.arrow_udf("string")

@@ -116,6 +116,21 @@ def test_main_text():
     assert html_text.main_text('<p title="open>x</p>') == "x"
 
 
+def test_article_sections_stay_whatever_their_name():
+    page = """<article><header><h1>Title</h1></header><section id="related-work"><h2 id="search">Search</h2>
+      <p>text</p></section><div class="share-prices">prices</div><div class="ad">no</div></article><footer>no</footer>"""
+    assert html_text.main_text(page) == "Title\nSearch\ntext\nprices"
+
+
+def test_template_of_a_small_site_is_removed(spark):
+    block, footer = "<div>All about us</div>", "<footer>Follow us</footer>"
+    rows = [(i, f"http://h/{i}", f"<article>{block}<p>text {i}</p>{footer}</article>") for i in range(8)]
+    rows += [(9, "http://h/9", "<article><p>text 9</p><footer>Written at sea</footer></article>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    texts = {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()}
+    assert texts == {i: f"text {i}" for i in range(8)} | {9: "text 9\nWritten at sea"}
+
+
 def test_site_template_is_removed(spark):
     rows = [(i, "http://h/x", f"<body><div>All about us</div><div><p>text {i}</p></div></body>") for i in range(25)]
     rows += [(99, "http://other/", "<div>All about us</div>"), (100, None, None)]
