@@ -7,7 +7,9 @@ multinomials.  Endings stay informative for words never seen before.
 
 The corpus counts cover every document.  The trusted counts come from at most
 ``TRUSTED_DOCUMENTS`` documents labelled as good, chosen by a hash of their id.
-Only the ratios, one number per bucket, reach the Spark driver.
+Only the ratios, one number per bucket, reach the Spark driver.  Without trusted
+documents there is nothing to compare with: every score is 0, and all documents
+that pass the fixed rules are kept.
 
 A null text has no words and fails the rules.  Everything is computed with
 Spark's built-in functions.
@@ -111,7 +113,7 @@ def ngram_buckets(endings: Column) -> Column:
 
 
 def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
-    """Per bucket, the log of its share in trusted documents over its share in all documents.
+    """Per bucket, the log of its share in trusted documents over its share in all documents; 0 without trusted ones.
 
     ``trusted_ids`` has one column, ``doc_id``; a bounded number of them is used.
     """
@@ -129,6 +131,8 @@ def fit_log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> list[float]:
     for row in counted.collect():
         corpus[row["bucket"]] += row["n"]
         trusted[row["bucket"]] += row["n_trusted"]
+    if sum(trusted) == BUCKETS:
+        return [0.0] * BUCKETS
     shift = math.log(sum(corpus)) - math.log(sum(trusted))
     return [math.log(t) - math.log(c) + shift for t, c in zip(trusted, corpus)]
 

@@ -80,6 +80,14 @@ def test_quality_counts(spark):
     assert (rows[3].n_symbols, rows[3].n_dup_lines, rows[3].word_chars) == (2, 1, 4)
 
 
+@pytest.mark.parametrize("labels", [[], [(1, 0)]])
+def test_clean_documents_stay_without_trusted_ones(spark, labels):
+    varied = " ".join(f"{a}{b}" for a in "bcdfgh" for b in ("ation", "ing", "ed", "er", "ous"))
+    docs = spark.createDataFrame([(i, f"{varied} {i}") for i in range(1, 2000)] + [(0, "short")], "doc_id long, text string")
+    judged = quality.judge(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert [r.doc_id for r in judged.where("not kept").collect()] == [0]
+
+
 @pytest.mark.parametrize("name, make", [("word_bpe_49k.json", bpe.ForcedBoundaryCodec), ("byte_bpe_50k.json", token_files.TextEncoder)])
 def test_ids_equal_the_librarys(name, make):
     with open(tokenizer(name), encoding="utf-8") as file:
