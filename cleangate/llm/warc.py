@@ -16,6 +16,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from hashlib import sha256
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -175,8 +176,9 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 def read_archives(archives: DataFrame) -> DataFrame:
     """The records of the archives in column ``path``; each file is read by one task.
 
-    ``payload`` is null for revisits; ``payload_bytes`` and ``payload_digest``
-    are those of the full payload.
+    ``payload_bytes`` and ``payload_digest`` are measured on the payload that was
+    read.  Revisits have none: their ``payload`` is null, and both are taken from
+    the record's headers.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,12 +193,17 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     for data in read_archive(stream):
                         headers, http, payload = parse_record(data)
                         kind = headers["WARC-Type"]
+                        if kind == "response":
+                            size, digest = len(payload), sha256(payload).hexdigest()
+                        else:
+                            size = int(http["Content-Length"])
+                            digest = headers["WARC-Payload-Digest"].removeprefix("sha256:")
                         row = {
                             "page_id": _page_id(headers["WARC-Record-ID"]),
                             "url": headers["WARC-Target-URI"],
                             "payload": payload if kind == "response" else None,
-                            "payload_bytes": int(http["Content-Length"]),
-                            "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha256:"),
+                            "payload_bytes": size,
+                            "payload_digest": digest,
                             "record_type": kind,
                             "refers_to": _page_id(headers.get("WARC-Refers-To")),
                         }

@@ -1,5 +1,6 @@
 """Near-duplicates, benchmark passages, quality rules, token ids, pages and archives on made-up rows."""
 
+import hashlib
 import os
 import random
 
@@ -158,3 +159,15 @@ def test_archives(spark):
         2: ("response", None, size), 4: ("revisit", 2, size), None: ("revisit", 2, size),
         3: ("response", None, 5), 5: ("response", None, 5), 6: ("response", None, 0),
     }
+
+
+def test_damaged_payload_shows(spark, tmp_path):
+    """The payload is made up, and differs from what its record's headers say."""
+    page = {"page_id": 1, "url": "u", "payload": b"damaged", "payload_bytes": 5, "digest": "0" * 64, "refers_to": None}
+    path = str(tmp_path / "pages.warc.zst")
+    with open(path, "wb") as stream:
+        writer = warc.ArchiveWriter(stream)
+        writer.add(warc.record(page, "2020-01-01T00:00:00Z"))
+        writer.flush()
+    row = warc.read_archives(spark.createDataFrame([(path,)], "path string")).first()
+    assert (row.payload_bytes, row.payload_digest) == (7, hashlib.sha256(b"damaged").hexdigest())
