@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,32 @@ from cleangate.functions import clean_text, fold_accents, normalize_positive_int
 from cleangate.rules import CATEGORICAL, INTEGER, TEXT, Policy, RuleSet, quote
 
 
+class DroppedColumns(UserWarning):
+    """Names the columns that a normalization leaves out because no rule names them."""
+
+
+def dropped_columns(df: DataFrame, rules: RuleSet, keep: Sequence[str] = ()) -> list[str]:
+    """Columns of ``df`` that :func:`normalize_table` leaves out, in input order."""
+    ruled = rules.by_column()
+    return [c for c in df.columns if c not in keep and c not in ruled]
+
+
+def values_lost(df: DataFrame, rules: RuleSet, keep: Sequence[str] = ()) -> DataFrame:
+    """Per dropped column, the rows whose value there is neither NULL nor empty.
+
+    Returns ``column_name`` and ``lost_values``; a column without values is
+    listed with 0.  All columns are counted in one scan of only those columns.
+    """
+    dropped = dropped_columns(df, rules, keep)
+    if not dropped:
+        return df.sparkSession.createDataFrame([], "column_name string, lost_values bigint")
+    counts = df.agg(*[F.count_if(F.col(quote(c)).cast("string") != "").alias(f"n{i}") for i, c in enumerate(dropped)])
+    entries = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("lost_values")) for i, c in enumerate(dropped)
+    ]
+    return counts.select(F.inline(F.array(*entries)))
+
+
 def normalize_table(
     df: DataFrame,
     rules: RuleSet,
@@ -19,12 +46,15 @@ def normalize_table(
 ) -> DataFrame:
     """Normalize every ruled column, in input order, in a single ``select``.
 
-    Columns without a rule are dropped, except those named in ``keep``
-    (identifiers such as ``file_id``), which lead the output unchanged.
+    Columns without a rule are dropped with a :class:`DroppedColumns` warning
+    (see :func:`values_lost` for what goes with them), except those named in
+    ``keep`` (identifiers such as ``file_id``), which lead the output unchanged.
     Rules for absent columns are ignored.  No shuffle is introduced: the
     projection runs inside the scan's stage.
     """
     keep = list(keep)
+    if dropped := dropped_columns(df, rules, keep):
+        warnings.warn(f"rule set {rules.name} names no rule for {', '.join(dropped)}", DroppedColumns, stacklevel=2)
     data_columns = [c for c in df.columns if c not in keep]
     exprs = [F.col(quote(c)) for c in keep]
     exprs += [r.expression(policy) for r in rules.applied_to(data_columns)]

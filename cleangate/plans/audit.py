@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from cleangate.plans.inputs import (
     WIDE_RULE_SET,
     EmployeeInputs,
 )
-from cleangate.operators.normalize import normalize_cell_values, rules_table
+from cleangate.operators.normalize import normalize_cell_values, rules_table, values_lost
 from cleangate.operators.profile import unpivot_cells
 from cleangate.rules import CATEGORICAL, INTEGER, Policy, RuleSet, quote
 from cleangate.sources.tables import read_table
@@ -26,6 +28,18 @@ RULE_SET_TABLES = (
 )
 
 
+def dropped_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns that each rule set leaves out of its table, and how many values go with each."""
+    column_rules = read_table(spark, tables_dir, "column_rules")
+    lost = [
+        values_lost(read_table(spark, tables_dir, table), RuleSet.from_table(column_rules, rule_set)).select(
+            F.lit(rule_set).alias("rule_set"), "column_name", "lost_values"
+        )
+        for rule_set, table in RULE_SET_TABLES
+    ]
+    return reduce(DataFrame.unionByName, lost)
+
+
 def rule_set_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Findings per rule set: unruled columns, rules for absent columns,
     columns with several kinds and categorical rules with an empty domain."""
@@ -197,3 +211,22 @@ WIDE_NULL_PROFILE_SQL = (
     "CAST(CASE WHEN any_value(kind) IS NULL THEN NULL ELSE count_if(normalized = 'ERROR') END AS BIGINT) "
     "AS error_count FROM n GROUP BY column_name"
 )
+
+# Every column of each rule set's table that no rule of the set names.
+DROPPED_COLUMNS_SQL = (
+    "WITH sets(rule_set, t) AS (VALUES "
+    + ", ".join(f"('{rule_set}', '{table}')" for rule_set, table in RULE_SET_TABLES)
+    + "), cells AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{table}' AS t, column_name, count_if(value <> '') AS n FROM (UNPIVOT "
+        f"(SELECT COLUMNS(*)::VARCHAR FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE value) GROUP BY ALL"
+        for table in ("raw_employees", "wide_extract")
+    )
+    + "), listed AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{table}' AS t, column_name FROM (DESCRIBE {table})" for table in ("raw_employees", "wide_extract")
+    )
+    + ") SELECT s.rule_set, l.column_name, CAST(coalesce(c.n, 0) AS BIGINT) AS lost_values FROM sets s "
+    "JOIN listed l USING (t) LEFT JOIN cells c USING (t, column_name) WHERE NOT EXISTS "
+    "(SELECT 1 FROM column_rules r WHERE r.rule_set = s.rule_set AND r.column_name = l.column_name)"
+)

@@ -1,27 +1,27 @@
-"""Checks on landed CSV text before it is parsed.
+"""Checks on landed CSV text, and records put together from several lines.
 
-Landed files are kept one row per line (``file_id``, ``line_no``, raw
-bytes).  These reports look at each line on its own, so they run as one
-projection plus a per-file aggregate.
+The reports read files kept one row per line (``file_id``, ``line_no``, raw
+bytes) and look at each line on its own, so they run as one projection plus a
+per-file aggregate.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleangate.rules import EMPLOYEE_COLUMNS
+from cleangate.sources.files import write_parquet
 from cleangate.sources.tables import read_table
+from cleangate.sources.text_lines import fields_of, line_text, read_records
 
 # The header line an employee extract is expected to start with.
 EXPECTED_HEADER = ",".join(EMPLOYEE_COLUMNS)
 
 
-def line_text(raw: Column) -> Column:
-    """A line's bytes as text with invalid UTF-8 replaced by U+FFFD and no final CR."""
-    return F.regexp_replace(F.make_valid_utf8(raw.cast("string")), "\\r\\z", "")
-
-
 def inbox_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landing_files").where(F.col("channel") == "inbox")
 
@@ -83,6 +83,28 @@ def malformed_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def reassembled_records(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """Read landed files with quoted fields that span lines joined into one record.
+
+    ``folder`` holds one ``file_id=<id>`` sub-folder per file.  ``differs`` marks
+    records that a reader taking every line for a record gets wrong.  The
+    records are written to ``output_dir/records`` and, per file, how many
+    differ to ``output_dir/differing``, so a sender's files can be judged
+    without reading them again.
+    """
+    records = read_records(spark, folder, "file_id bigint")
+    values = records.select("file_id", "line_no", "lines", *fields_of(F.col("value"), EMPLOYEE_COLUMNS))
+    broken = [F.coalesce(F.col(c).contains("\n"), F.lit(False)) for c in EMPLOYEE_COLUMNS]
+    marked = values.withColumn("differs", reduce(or_, broken))
+    write_parquet(marked, f"{output_dir}/records")
+    written = spark.read.schema(marked.schema).parquet(f"{output_dir}/records")
+    per_file = written.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("differs").alias("differing_records")
+    )
+    write_parquet(per_file, f"{output_dir}/differing")
+    return written
+
+
 # Reference SQL (DuckDB dialect).  A line's bytes are cast to text, which
 # writes every byte outside printable ASCII, and also '"' and '\', as \xNN,
 # so commas, quotes and a final CR can be counted without decoding; the
