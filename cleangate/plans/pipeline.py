@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from cleangate.operators.gate import gate_profile, verdict_columns
 from cleangate.operators.normalize import normalize_table
-from cleangate.rules import Policy, RuleSet, quote
+from cleangate.operators.versions import publish_version
+from cleangate.rules import Policy, RuleSet
 from cleangate.session import ensure_checkpoint_dir
-from cleangate.sources.files import read_csv, write_csv, write_parquet
+from cleangate.sources.files import read_csv
 
 
 def gated_pipeline(
@@ -24,10 +25,10 @@ def gated_pipeline(
     The extract is read under an explicit all-string schema, normalized by
     ``rules`` in one projection and profiled in one aggregate (empty,
     duplicates, then per column null-like before sentinel).  The verdict is
-    materialized once; only a passing batch is written, first as Parquet
-    into ``output_dir/parquet`` and then as CSV with a header into
-    ``output_dir/csv`` from that Parquet, both replacing earlier output.  A
-    rejected batch writes nothing, so earlier output stays in place.
+    materialized once; only a passing batch is published, as Parquet and as
+    CSV with a header, in one version that replaces the earlier one as a whole
+    (read it with :func:`cleangate.operators.versions.read_published`).  A
+    rejected batch writes nothing, so earlier output stays current.
     Returns one row: passed, reason, column_name, violations, rows_published.
     """
     raw = read_csv(spark, csv_path)
@@ -36,12 +37,8 @@ def gated_pipeline(
     profile = gate_profile(normalized, columns, policy)
     ensure_checkpoint_dir(spark)
     verdict = profile.select(*verdict_columns(columns), F.col("rows")).checkpoint()
-    passed = verdict.first()["passed"]
-    if passed:
-        parquet_dir = f"{output_dir}/parquet"
-        write_parquet(normalized, parquet_dir)
-        written = spark.read.schema(normalized.schema).parquet(parquet_dir)
-        write_csv(written.select(*[quote(c) for c in columns]), f"{output_dir}/csv")
+    if verdict.first()["passed"]:
+        publish_version(normalized, verdict, output_dir)
     return verdict.select(
         "passed",
         "reason",

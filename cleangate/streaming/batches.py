@@ -12,30 +12,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 
 def write_batch(df: DataFrame, output_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{output_dir}/batch_id={batch_id}")
 
 
-def run_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    checkpoint_dir: str,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Run ``handle(batch_df, batch_id)`` for every micro-batch, with a checkpoint.
+def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str) -> None:
+    """Run ``handle(batch_df, batch_id)`` for every micro-batch until all data present is processed.
 
-    With ``available_now`` the query processes everything present and stops.
+    Run it again with the same checkpoint to go on with what arrived since.
     """
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def read_batches(spark: SparkSession, output_dir: str, schema) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cleangate.functions.text import is_null_like
-from cleangate.operators.gate import gate_verdict
+from cleangate.operators.gate import gate_profile, gate_verdict
 from cleangate.operators.normalize import normalize_table
 from cleangate.operators.publish import gate_and_publish
+from cleangate.operators.versions import commits_of, read_commits
 from cleangate.rules import Policy, RuleSet, quote
 from cleangate.sources.files import read_landed_csv
 from cleangate.streaming.batches import read_batches, run_batches, write_batch
@@ -33,7 +33,7 @@ def _columns(stream: DataFrame, rules: RuleSet, keep: Sequence[str]) -> list[str
 
 
 def running_error_counts(
-    records: DataFrame, rules: RuleSet, policy: Policy, state_dir: str, available_now: bool = True
+    records: DataFrame, rules: RuleSet, policy: Policy, state_dir: str
 ) -> DataFrame:
     """Per column, the records seen so far whose normalized value is the sentinel."""
     keep = ("file_id", "line_no")
@@ -50,7 +50,7 @@ def running_error_counts(
         )
         write_batch(counts.select(F.inline(entries)), out, batch_id)
 
-    run_batches(records, handle, f"{state_dir}/checkpoint", available_now)
+    run_batches(records, handle, f"{state_dir}/checkpoint")
     done = read_batches(records.sparkSession, out, COUNTS_SCHEMA).groupBy("column_name").agg(
         F.sum("error_count").cast("bigint").alias("error_count")
     )
@@ -61,7 +61,7 @@ def running_error_counts(
 
 
 def deduplicated_records(
-    records: DataFrame, state_dir: str, keys: Sequence[str] = ("file_id", "line_no"), available_now: bool = True
+    records: DataFrame, state_dir: str, keys: Sequence[str] = ("file_id", "line_no")
 ) -> DataFrame:
     """Emit each record the first time its key arrives, never again.
 
@@ -75,74 +75,35 @@ def deduplicated_records(
         .option("path", out)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
     )
-    if available_now:
-        writer.trigger(availableNow=True).start().awaitTermination()
-    else:
-        writer.start()
+    writer.trigger(availableNow=True).start().awaitTermination()
     return records.sparkSession.read.schema(records.schema).parquet(out)
 
 
-def staged_gate(
-    records: DataFrame, rules: RuleSet, policy: Policy, state_dir: str, available_now: bool = True
-) -> DataFrame:
+def staged_gate(records: DataFrame, rules: RuleSet, policy: Policy, state_dir: str) -> DataFrame:
     """Gate each file over all of its records, however late they arrive.
 
-    Two checkpointed queries share the record stream.  One adds up, per
-    batch and file, the rows and the null-like and sentinel cells of each
-    column.  The other drops rows already seen for their file (state keyed
-    by file and normalized row) and counts the new distinct rows.  All
-    counts are additive, so the settled verdict of a file is the gate over
-    the sums, and a late row simply adds to its file's sums.
+    One query counts each batch's different normalized rows per file and keeps
+    these counts on disk.  Rows, repeats and unusable cells of a file all follow
+    from its counts, so they always speak of the same records, and a late row
+    simply adds to its file.
     """
-    keep = ("file_id",)
-    cols = _columns(records.drop("line_no"), rules, keep)
-    normalized = normalize_table(records.drop("line_no"), rules, policy, keep=keep)
-    s = F.lit(policy.sentinel)
-    sums_dir = f"{state_dir}/sums"
-    distinct_dir = f"{state_dir}/distinct"
-
     raw_cols = [c for c in records.columns if c not in ("file_id", "line_no")]
+    cols = _columns(records.select(*[quote(c) for c in raw_cols]), rules, ())
+    counts_dir = f"{state_dir}/row-counts"
 
-    def add_sums(batch: DataFrame, batch_id: int) -> None:
-        # Rows are counted per (file, raw row) first, so the rules run once
-        # per distinct raw row and after the shuffle, in parallel; a batch
-        # read as fewer partitions than cores is spread first.
+    def count_rows(batch: DataFrame, batch_id: int) -> None:
+        # The rules run once per different raw row, after the shuffle.
         distinct = batch.groupBy("file_id", *[quote(c) for c in raw_cols]).agg(F.count(F.lit(1)).alias("__n"))
-        normalized_rows = normalize_table(distinct, rules, policy, keep=("file_id", "__n"))
-        n = F.col("__n")
-        aggs = [F.sum(n).cast("bigint").alias("rows")]
-        for i, c in enumerate(cols):
-            v = F.col(quote(c))
-            aggs.append(F.sum(F.when(is_null_like(v, policy.null_like_tokens), n).otherwise(0)).cast("bigint").alias(f"__null_{i}"))
-            aggs.append(F.sum(F.when(v == s, n).otherwise(0)).cast("bigint").alias(f"__error_{i}"))
-        write_batch(normalized_rows.groupBy("file_id").agg(*aggs), sums_dir, batch_id)
-
-    def add_distinct(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
-            batch.groupBy("file_id").agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows")),
-            distinct_dir,
-            batch_id,
-        )
+        normalized = normalize_table(distinct, rules, policy, keep=("file_id", "__n"))
+        write_batch(normalized, counts_dir, batch_id)
 
-    run_batches(records.drop("line_no"), add_sums, f"{state_dir}/checkpoint-sums", available_now)
-    run_batches(
-        normalized.dropDuplicates(["file_id", *cols]), add_distinct, f"{state_dir}/checkpoint-distinct", available_now
-    )
-    spark = records.sparkSession
-    sums_schema = T.StructType(
-        [T.StructField("file_id", T.LongType()), T.StructField("rows", T.LongType())]
-        + [T.StructField(f"__{k}_{i}", T.LongType()) for i in range(len(cols)) for k in ("null", "error")]
-    )
-    sums = read_batches(spark, sums_dir, sums_schema).groupBy("file_id").agg(
-        *[F.sum(f.name).cast("bigint").alias(f.name) for f in sums_schema.fields if f.name != "file_id"]
-    )
-    distinct_schema = T.StructType(
-        [T.StructField("file_id", T.LongType()), T.StructField("distinct_rows", T.LongType())]
-    )
-    distinct = read_batches(spark, distinct_dir, distinct_schema).groupBy("file_id").agg(
-        F.sum("distinct_rows").cast("bigint").alias("distinct_rows")
+    run_batches(records.drop("line_no"), count_rows, f"{state_dir}/checkpoint")
+    schema = T.StructType(
+        [T.StructField("file_id", T.LongType()), T.StructField("__n", T.LongType())]
+        + [T.StructField(c, T.StringType()) for c in cols]
     )
-    return gate_verdict(sums.join(distinct, "file_id"), cols, by=("file_id",))
+    counts = read_batches(records.sparkSession, counts_dir, schema)
+    return gate_verdict(gate_profile(counts, cols, policy, by=("file_id",), weight="__n"), cols, by=("file_id",))
 
 
 def daily_intake(
@@ -151,7 +112,6 @@ def daily_intake(
     rules: RuleSet,
     policy: Policy,
     state_dir: str,
-    available_now: bool = True,
 ) -> DataFrame:
     """Records, files and records with errors per delivery day of their file.
 
@@ -179,7 +139,7 @@ def daily_intake(
             batch_id,
         )
 
-    run_batches(joined, handle, f"{state_dir}/checkpoint", available_now)
+    run_batches(joined, handle, f"{state_dir}/checkpoint")
     schema = T.StructType(
         [
             T.StructField("day", T.DateType()),
@@ -195,15 +155,8 @@ def daily_intake(
     )
 
 
-VERDICT_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("passed", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("violations", T.LongType()),
-        T.StructField("rows_published", T.LongType()),
-    ]
+VERDICT_SCHEMA = (
+    "file_id bigint, passed boolean, reason string, column_name string, violations bigint, rows_published bigint"
 )
 
 
@@ -214,7 +167,6 @@ def inbox_load(
     policy: Policy,
     state_dir: str,
     files_per_trigger: int = 1,
-    available_now: bool = True,
 ) -> DataFrame:
     """Gate and publish each CSV file as it lands in ``landing_dir``.
 
@@ -222,7 +174,8 @@ def inbox_load(
     stream (paths only; contents are not read by the listing) tells which
     files are new; each micro-batch reads exactly those files with the CSV
     reader, normalizes, gates every file on its own and publishes the
-    passing ones.  The checkpoint records which files were processed, so a
+    passing ones.  The checkpoint records which files were processed, and a
+    batch that was published just before a stop is known by its commit, so a
     restart neither repeats nor skips a file.
     """
     listing_schema = T.StructType(
@@ -241,12 +194,12 @@ def inbox_load(
         .load(landing_dir)
         .select("path")
     )
-    results = f"{state_dir}/verdicts"
     published = f"{state_dir}/published"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        version = f"batch-{batch_id:09d}"
         paths = [r["path"] for r in batch.select("path").distinct().collect()]
-        if not paths:
+        if not paths or commits_of(spark, published, version) is not None:
             return
         ids = spark.createDataFrame(
             [(int(p.split("file_id=")[1].split("/")[0]),) for p in paths], "file_id bigint"
@@ -254,8 +207,8 @@ def inbox_load(
         raw = read_landed_csv(spark, landing_dir, paths=paths)
         normalized = normalize_table(raw, rules, policy, keep=("file_id",))
         cols = [r.column for r in rules.applied_to([c for c in raw.columns if c != "file_id"])]
-        verdicts = gate_and_publish(normalized, cols, policy, ids, published)
-        write_batch(verdicts, results, batch_id)
+        gate_and_publish(normalized, cols, policy, ids, published, version)
 
-    run_batches(listing, handle, f"{state_dir}/checkpoint", available_now)
-    return read_batches(spark, results, VERDICT_SCHEMA)
+    run_batches(listing, handle, f"{state_dir}/checkpoint")
+    commits = read_commits(spark, published)
+    return commits if commits is not None else spark.createDataFrame([], VERDICT_SCHEMA)
