@@ -80,6 +80,47 @@ def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pending_from(files, log).drop("delivered_at")
 
 
+#: Formats in which every published file must be found.
+PUBLISHED_FORMATS = ("csv", "parquet")
+
+
+def audit_outputs(outputs: DataFrame, log: DataFrame) -> DataFrame:
+    """What is wrong with the part files found under a publish folder, by the log of load attempts.
+
+    Per file and format: ``missing`` (published, but nothing is there),
+    ``stale`` (written before its latest published attempt began), ``rejected``
+    and ``unfinished`` (written by an attempt that did not publish), each with
+    the number of part files concerned.  One part file can count in several.
+    """
+    published = log.where(F.col("outcome") == "published").groupBy("file_id").agg(
+        F.max("started_at").alias("published_at")
+    )
+    writers = log.select("run_id", F.coalesce("outcome", F.lit("error")).alias("written_by"))
+    stale = F.when(F.col("written_at") < F.col("published_at"), F.lit("stale"))
+    unpublished = F.when(F.col("written_by") == "rejected", F.lit("rejected")).when(
+        F.col("written_by") == "error", F.lit("unfinished")
+    )
+    findings = F.array_compact(F.array(stale, unpublished))
+    wrong = (
+        outputs.join(writers, "run_id", "left")
+        .join(published, "file_id", "left")
+        .select("file_id", "format", F.explode(findings).alias("finding"))
+        .groupBy("file_id", "format", "finding")
+        .agg(F.count(F.lit(1)).alias("outputs"))
+    )
+    formats = F.array(*[F.lit(name) for name in PUBLISHED_FORMATS])
+    expected = published.select("file_id", F.explode(formats).alias("format"))
+    missing = expected.join(outputs, ["file_id", "format"], "left_anti").select(
+        "file_id", "format", F.lit("missing").alias("finding"), F.lit(0).cast("bigint").alias("outputs")
+    )
+    return wrong.unionByName(missing)
+
+
+def published_snapshot_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published files whose output is missing, stale or written by an attempt that did not publish."""
+    return audit_outputs(read_table(spark, tables_dir, "published_outputs"), read_table(spark, tables_dir, "load_log"))
+
+
 def declared_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose sender-declared record count differs from the records received."""
     files = read_table(spark, tables_dir, "landing_files")
@@ -311,3 +352,17 @@ REDELIVERED_FILES_SQL = (
     "FROM s WINDOW w AS (PARTITION BY content ORDER BY delivered_at, file_id)) "
     "SELECT file_id, original_file_id, file_name = original_name AS same_name FROM o WHERE delivered_at > original_delivered_at"
 )
+
+# Each finding is stated on its own.
+PUBLISHED_SNAPSHOT_AUDIT_SQL = (
+    "WITH p AS (SELECT file_id, max(started_at) AS published_at FROM load_log WHERE outcome = 'published' GROUP BY file_id), "
+    "o AS (SELECT o.*, l.run_id IS NOT NULL AS logged, l.outcome FROM published_outputs o "
+    "LEFT JOIN load_log l ON o.run_id = l.run_id) "
+    "SELECT p.file_id, f.format, 'missing' AS finding, CAST(0 AS BIGINT) AS outputs "
+    "FROM p CROSS JOIN (VALUES ('csv'), ('parquet')) f(format) WHERE NOT EXISTS "
+    "(SELECT 1 FROM o WHERE o.file_id = p.file_id AND o.format = f.format) "
+    "UNION ALL SELECT file_id, format, 'stale', count(*) FROM o JOIN p USING (file_id) WHERE written_at < published_at GROUP BY ALL "
+    "UNION ALL SELECT file_id, format, 'rejected', count(*) FROM o WHERE outcome = 'rejected' GROUP BY ALL "
+    "UNION ALL SELECT file_id, format, 'unfinished', count(*) FROM o "
+    "WHERE logged AND (outcome IS NULL OR outcome = 'error') GROUP BY ALL"
+)
