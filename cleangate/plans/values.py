@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleangate.functions.normalize import positive_int_digits
@@ -233,13 +233,12 @@ def first_violations_per_file(spark: SparkSession, tables_dir: str, k: int = 3)
         keep=RECORD_KEYS,
         extra={"normalized": lambda c: by_name[c].expression(inputs.policy)},
     )
-    offending = (
-        cells.where(F.col("normalized") == F.lit(inputs.policy.sentinel))
-        .groupBy("file_id", "column_name", "line_no")
-        .agg(F.first("raw_value").alias("raw_value"))
-    )
-    ranked = top_k_per_group(offending, ["file_id", "column_name"], [F.col("line_no").asc()], k)
-    return ranked.select("file_id", "column_name", "rank", "line_no", "raw_value")
+    # Copies share a rank, so all but the first lines go before the shuffle and copies only afterwards.
+    by_line = Window.partitionBy("file_id", "column_name").orderBy("line_no")
+    offending = cells.where(F.col("normalized") == F.lit(inputs.policy.sentinel))
+    first = offending.withColumn("rank", F.dense_rank().over(by_line)).where(F.col("rank") <= k)
+    place = ["file_id", "column_name", "rank", "line_no"]
+    return first.groupBy(*place).agg(F.first("raw_value").alias("raw_value"))
 
 
 # Accented Latin letters and their plain forms, for loose comparisons.

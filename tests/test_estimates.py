@@ -241,3 +241,32 @@ def test_file_anomaly_scores_are_bounded_distances(spark, tables):
             assert r["score"] is None
         else:
             assert 0.0 <= r["score"] <= 1.0 and 0.0 <= r["worst_distance"] <= 1.0
+
+
+@pytest.mark.parametrize("dataset", ["sf0001", "odd"])
+def test_standardized_values_have_one_spelling(spark, request, dataset, scratch_dir):
+    tables = request.getfixturevalue(dataset)
+    rows = spelling.standardized_employees(spark, tables, scratch_dir).collect()
+    before = Counter(map(tuple, EmployeeInputs.load(spark, tables).normalized(keep=("file_id", "line_no")).collect()))
+    columns = ("Education", "City", "EverBenched")
+    names = ["file_id", "line_no", *EmployeeInputs.load(spark, tables).normalized_columns()]
+    counts = {c: Counter() for c in columns}
+    for values, n in before.items():
+        for c in columns:
+            counts[c][values[names.index(c)]] += n
+    best = {}
+    for c in columns:
+        for value, n in sorted(counts[c].items(), key=lambda item: (-item[1], item[0])):
+            if value != "ERROR":
+                best.setdefault((c, spelling.loose_form(value)), value)
+    expected = Counter()
+    for values, n in before.items():
+        new = tuple(best.get((name, spelling.loose_form(v)), v) if name in columns and v != "ERROR" else v
+                    for name, v in zip(names, values))
+        expected[(*new, new != values)] += n
+    assert Counter(map(tuple, rows)) == expected
+    replaced = spark.read.parquet(f"{scratch_dir}/replacements").collect()
+    assert sum(r.cells for r in replaced) == sum(
+        n for values, n in before.items() for name, v in zip(names, values)
+        if name in columns and v != "ERROR" and best[(name, spelling.loose_form(v))] != v
+    )
