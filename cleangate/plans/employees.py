@@ -2,32 +2,19 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cleangate.functions.text import is_null_like
 from cleangate.operators.publish import rows_of_files
 from cleangate.operators.versions import current_versions, publish_version, read_published
 from cleangate.plans.files import LATEST_DELIVERY_PER_BATCH_SQL, latest_delivery_per_batch
-from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL, RECORD_KEYS, EmployeeInputs
+from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL, RECORD_KEYS, EmployeeInputs, usable_records
 from cleangate.rules import EMPLOYEE_COLUMNS, quote
 from cleangate.session import fresh_dir
 
 BATCH = ("source_system", "batch_date")
 
 
-def _usable_rows(inputs: EmployeeInputs, files: DataFrame) -> DataFrame:
-    """Records of ``files`` in which every normalized value can be used, each once."""
-    rows = rows_of_files(inputs.normalized(keep=RECORD_KEYS), files)
-    values = [F.col(quote(c)) for c in inputs.normalized_columns()]
-    null_like = inputs.policy.null_like_tokens
-    unusable = reduce(or_, [(v == inputs.policy.sentinel) | is_null_like(v, null_like) for v in values])
-    return rows.where(~unusable).dropDuplicates(list(RECORD_KEYS))
-
-
 def current_employees(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
     """Bring the dated employee table under ``table_dir`` up to date and read it.
 
@@ -42,7 +29,8 @@ def current_employees(spark: SparkSession, tables_dir: str, table_dir: str | Non
     known = current_versions(spark, out, BATCH)
     if known is not None:
         latest = latest.join(known, [*BATCH, "file_id"], "left_anti")
-    rows = _usable_rows(inputs, latest.select("file_id")).join(latest, "file_id")
+    delivered = rows_of_files(inputs.raw, latest.select("file_id"))
+    rows = usable_records(inputs, delivered, inputs.policy.null_like_tokens).join(latest, "file_id")
     columns = [*BATCH, *RECORD_KEYS, *inputs.normalized_columns()]
     rows = rows.select(*[quote(c) for c in columns])
     if known is None or not latest.isEmpty():

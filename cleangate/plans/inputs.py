@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleangate.operators.normalize import normalize_table
-from cleangate.rules import EMPLOYEE_COLUMNS, Policy, RuleSet
+from cleangate.rules import EMPLOYEE_COLUMNS, Policy, RuleSet, quote
 from cleangate.sources.tables import read_table
 
 SHIPPED_RULE_SET = "employee_v1"
@@ -56,6 +59,20 @@ class EmployeeInputs:
         return F.col(column) == F.lit(self.policy.sentinel)
 
 
+def usable_records(inputs: EmployeeInputs, raw: DataFrame | None = None, unusable: Sequence[str] = ()) -> DataFrame:
+    """Normalized records, each once, in which no value is the sentinel or one of ``unusable``.
+
+    ``raw`` narrows the records down; all are taken without it.
+    """
+    columns = [quote(c) for c in inputs.normalized_columns()]
+    normalized = normalize_table(inputs.raw if raw is None else raw, inputs.rules, inputs.policy, keep=RECORD_KEYS)
+    counted = normalized.groupBy(*RECORD_KEYS, *columns).agg(F.count(F.lit(1)).alias("_copies"))
+    banned = [F.lit(value) for value in (inputs.policy.sentinel, *unusable)]
+    usable = reduce(and_, [~F.col(c).isin(banned) for c in columns])
+    # A condition on the values alone would move below the count and run every rule once more.
+    return counted.where(F.when(F.col("_copies") > 0, usable)).drop("_copies")
+
+
 # Reference SQL (DuckDB dialect) of the shipped rule set over raw_employees,
 # used as an independent statement of what normalization returns.  Tokens
 # and domains are read from the token_lists and column_rules tables.
