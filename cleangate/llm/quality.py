@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleangate.llm.inputs import read_documents, read_table
+from cleangate.llm.inputs import put_back, read_documents, read_table, set_aside
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -159,7 +159,8 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return judge(docs, labels).where("kept").select(docs.columns)
+    """Documents that pass the rules and read like trusted ones, with all their columns unchanged."""
+    return put_back(judge(set_aside(docs, "doc_id", "text"), labels).where("kept"), docs.columns)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from cleangate.llm.inputs import read_documents
+from cleangate.llm.inputs import put_back, read_documents, set_aside
 from cleangate.llm.segments import covered, crowded_repeats, shared_segments, with_spans
 from cleangate.llm.stored import stored
 
@@ -108,7 +108,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
 
     Columns of those names are replaced.
     """
-    keyed = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+    keyed = set_aside(docs, "doc_id", "text").withColumn("doc", F.xxhash64("doc_id", "text"))
     segments, crowded = shared_segments(keyed, word_symbols, word_cutter, WINDOW, _GRAM, within_documents=False)
     together = segments.drop("last").repartition("key").sortWithinPartitions("key", "doc_id")
     spans = together.mapInArrow(_parse_segments, "doc bigint, first int, last int")
@@ -128,7 +128,7 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
 
     result = with_spans(keyed, spans).withColumn("spans", cut("text", "spans"))
     columns = {name: F.col(f"spans.{name}") for name in ("kept", "n_words", "n_removed")}
-    return result.withColumns(columns).drop("doc", "spans")
+    return put_back(result.withColumns(columns), docs.columns, *columns)
 
 
 def passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:

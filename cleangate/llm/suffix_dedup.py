@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleangate.llm.inputs import read_documents
+from cleangate.llm.inputs import put_back, read_documents, set_aside
 from cleangate.llm.segments import covered, crowded_repeats, shared_segments, with_spans
 from cleangate.llm.stored import stored
 
@@ -175,7 +175,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     Columns of those names are replaced.
     """
-    keyed = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
+    keyed = set_aside(docs, "doc_id", "text").withColumn("doc", F.xxhash64("doc_id", "text"))
     segments, crowded = shared_segments(keyed, byte_symbols, byte_cutter, WINDOW, _GRAM, within_documents=True)
     together = segments.drop("last").repartition("key").sortWithinPartitions("key", "doc_id", "doc", "first")
     spans = together.mapInArrow(_find_repeats, "doc bigint, first int, last int")
@@ -197,7 +197,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
 
     result = with_spans(keyed, spans).withColumn("spans", cut("text", "spans"))
     columns = {name: F.col(f"spans.{name}") for name in ("kept", "n_bytes", "n_removed", "n_spans")}
-    return result.withColumns(columns).drop("doc", "spans")
+    return put_back(result.withColumns(columns), docs.columns, *columns)
 
 
 def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:

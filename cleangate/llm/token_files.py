@@ -264,8 +264,9 @@ def read_documents_by_key(shards: DataFrame, keys: DataFrame) -> DataFrame:
                 out, pa.schema([("key", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
             )
 
+    # With a number of its own, the deal is not undone because keys are small.
     wanted = keys.select(F.col(id_col).cast("bigint").alias("key")).distinct()
-    by_shard = wanted.select(shard_of("key").alias("shard"), "key").repartition("shard")
+    by_shard = wanted.select(shard_of("key").alias("shard"), "key").repartition(max(1, len(listed)), "shard")
     found = by_shard.sortWithinPartitions("shard", "key").mapInArrow(
         look_up, "key bigint, start bigint, ids binary"
     )

@@ -209,7 +209,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         }
                         yield pa.RecordBatch.from_pylist([row], schema)
 
-    spread = archives.select("path").repartition("path")
+    # With a number of its own, the deal is not undone because paths are small.
+    paths = archives.select("path")
+    spread = paths.repartition(max(1, paths.count()), "path")
     columns = "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string"
     return spread.mapInArrow(read, f"{columns}, record_type string, refers_to bigint")
 

@@ -49,7 +49,7 @@ def test_repeated_bytes(spark, monkeypatch, crowded):
         runs = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected[doc_id] = (len(data), sum(gone), runs, digest(kept))
-    result = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(docs, SCHEMA).drop("doc"))
+    result = suffix_dedup.remove_repeated_bytes(spark.createDataFrame(docs, SCHEMA))
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, digest(r.kept)) for r in result.collect()}
     assert found == expected
 
@@ -72,7 +72,7 @@ def test_earlier_passages(spark, monkeypatch, crowded):
                 gone[i : i + size] = [True] * size
         kept = " ".join(w for w, g in zip(words, gone) if not g)
         expected[doc_id] = (len(words), sum(gone), kept)
-    result = substring_dedup.remove_earlier_passages(spark.createDataFrame(docs, SCHEMA).drop("doc"))
+    result = substring_dedup.remove_earlier_passages(spark.createDataFrame(docs, SCHEMA))
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in result.collect()} == expected
 
 
