@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleangate.llm import bpe, decontaminate, line_dedup, quality, simhash
-from cleangate.llm.inputs import read_documents, read_table, tokenizer_file
+from cleangate.llm.inputs import put_back, read_documents, read_table, set_aside, tokenizer_file
 from cleangate.llm.stored import stored
 
 
@@ -25,7 +25,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    cleaned = line_dedup.remove_repeated_lines(docs).select(docs.columns)
+    cleaned = put_back(line_dedup.remove_repeated_lines(set_aside(docs, "doc_id", "text")), docs.columns)
     cleaned = cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
     return cleaned.where(F.col("text").rlike(r"[^ \t\n\x0b\f\r]"))
 
