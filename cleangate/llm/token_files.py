@@ -14,7 +14,6 @@ the id ``END``.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from io import BytesIO
@@ -25,7 +24,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_intdigest
 
@@ -35,6 +33,8 @@ from cleangate.llm.inputs import read_documents, tokenizer_file
 from cleangate.session import fresh_dir
 
 END = 0
+#: Ids handed to Spark at once when documents are read back, in bytes.
+READ_BYTES = 4_000_000
 _LEVEL_SLOTS = 2.0
 _LOW = (1 << 64) - 1
 _END_OF_LATIN = "\u0250"
@@ -242,9 +242,11 @@ def read_documents_by_key(shards: DataFrame, keys: DataFrame) -> DataFrame:
         return pa.array(found.astype(np.int32))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_encoder.cache_clear()  # all texts are written, and its known words take much memory
+        schema = pa.schema([("key", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
         opened, index, ids = None, None, None
+        rows, size = [], 0
         for batch in batches:
-            out = {"key": [], "start": [], "ids": []}
             for number, key in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if number >= len(listed):
                     continue
@@ -257,12 +259,13 @@ def read_documents_by_key(shards: DataFrame, keys: DataFrame) -> DataFrame:
                 for i in index.documents(key):
                     start, end = index.starts[i : i + 2].tolist()
                     raw = ids.read_at((end - start) * width, start * width)
-                    out["key"].append(key)
-                    out["start"].append(int(before[number]) + start)
-                    out["ids"].append(np.frombuffer(raw, listed[number]["id_type"]).astype("<u4").tobytes())
-            yield pa.RecordBatch.from_pydict(
-                out, pa.schema([("key", pa.int64()), ("start", pa.int64()), ("ids", pa.binary())])
-            )
+                    found = np.frombuffer(raw, listed[number]["id_type"]).astype("<u4").tobytes()
+                    rows.append({"key": key, "start": int(before[number]) + start, "ids": found})
+                    size += len(found)
+                if size >= READ_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
 
     # With a number of its own, the deal is not undone because keys are small.
     wanted = keys.select(F.col(id_col).cast("bigint").alias("key")).distinct()
@@ -273,11 +276,6 @@ def read_documents_by_key(shards: DataFrame, keys: DataFrame) -> DataFrame:
     return found.withColumnRenamed("key", id_col)
 
 
-@F.arrow_udf(LongType())
-def crc32(values: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(v.as_py()) for v in values], pa.int64())
-
-
 def token_file_digests(spark: SparkSession, sf_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Write all documents as token shards, read each back by its id and digest what was read."""
     docs = read_documents(spark, sf_dir)
@@ -289,5 +287,5 @@ def token_file_digests(spark: SparkSession, sf_dir: str, tokenizer_path: str | N
         "doc_id",
         "start",
         F.expr("cast(octet_length(ids) / 4 as bigint)").alias("n_tokens"),
-        crc32("ids").alias("ids_crc32"),
+        F.crc32("ids").alias("ids_crc32"),
     )
