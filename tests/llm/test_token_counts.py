@@ -31,7 +31,7 @@ def test_whole_tokens_encode_alone_as_one(known, library):
 def test_mixed_texts_match_the_library(known, library):
     source, counter = random.Random(2), TokenCounter(known)
     parts = ["a", "foo", "Wörter", " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "'s", "'S", "'ll", "’", "12", "٣", "é"]
-    parts += ["<|endoftext|>", "<|endof", "中文", "😀", " ", "\x1c", "\x85", "՘", "\U0003134f", ".", ", ", "\x00", "​"]
+    parts += ["<|endoftext|>", "<|endof", "中文", "😀", " ", "\x1c", "\x85", "՘", "\U0003134f", ".", ", ", "\x00", "\u200b"]
     for _ in range(20_000):
         text = "".join(source.choices(parts, k=source.randint(0, 12)))
         assert counter.count(text) == library(text), repr(text)
