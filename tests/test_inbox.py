@@ -54,3 +54,22 @@ def test_malformed_line_report_on_bytes(spark):
 def test_only_one_final_carriage_return_is_dropped(spark):
     lines = spark.createDataFrame([(b"a\r\r",), (b"b\r",), (b"c\r\n",)], "raw binary")
     assert [r[0] for r in lines.select(inbox.line_text(lines.raw)).collect()] == ["a\r", "b", "c\r\n"]
+
+
+def test_header_check_tells_kinds_of_headers_apart(spark, scratch_dir):
+    """Header lines are made up: exact, with byte-order mark, in other order, absent, and no line at all."""
+    header = inbox.EXPECTED_HEADER
+    swapped = ",".join(reversed(header.split(",")))
+    first_lines = {1: header + "\r", 2: "\ufeff" + header.lower(), 3: swapped, 4: "Masters,2017,Lima", 5: None}
+    lines = [(i, n, text.encode()) for i, text in first_lines.items() if text for n, text in ((1, text), (2, header))]
+    files = [(i, "inbox") for i in first_lines] + [(9, "staged")]
+    spark.createDataFrame(lines, "file_id long, line_no long, raw binary").write.parquet(f"{scratch_dir}/landed_lines.parquet")
+    spark.createDataFrame(files, "file_id long, channel string").write.parquet(f"{scratch_dir}/landing_files.parquet")
+    found = {r.file_id: (r.exact, r.loose, r.same_names) for r in inbox.header_check(spark, scratch_dir).collect()}
+    assert found == {
+        1: (True, True, True),
+        2: (False, True, True),
+        3: (False, False, True),
+        4: (False, False, False),
+        5: (False, False, False),
+    }
