@@ -225,17 +225,17 @@ def first_violations_per_file(spark: SparkSession, tables_dir: str, k: int = 3)
     """
     inputs = EmployeeInputs.load(spark, tables_dir)
     rules = inputs.rules.applied_to(inputs.columns)
-    by_name = {r.column: r for r in rules}
-    cells = unpivot_cells(
-        inputs.raw,
-        [r.column for r in rules],
-        value_name="raw_value",
-        keep=RECORD_KEYS,
-        extra={"normalized": lambda c: by_name[c].expression(inputs.policy)},
-    )
+    found = [
+        F.when(
+            F.expr(r.sql(inputs.policy)) == F.lit(inputs.policy.sentinel),
+            F.struct(F.lit(r.column).alias("column_name"), F.col(quote(r.column)).alias("raw_value")),
+        )
+        for r in rules
+    ]
+    # Only offending cells become rows.
+    offending = inputs.raw.select(*RECORD_KEYS, F.inline(F.array_compact(F.array(*found))))
     # Copies share a rank, so all but the first lines go before the shuffle and copies only afterwards.
     by_line = Window.partitionBy("file_id", "column_name").orderBy("line_no")
-    offending = cells.where(F.col("normalized") == F.lit(inputs.policy.sentinel))
     first = offending.withColumn("rank", F.dense_rank().over(by_line)).where(F.col("rank") <= k)
     place = ["file_id", "column_name", "rank", "line_no"]
     return first.groupBy(*place).agg(F.first("raw_value").alias("raw_value"))
