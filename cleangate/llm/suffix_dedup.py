@@ -33,7 +33,7 @@ from cleangate.llm.stored import stored
 WINDOW = 100
 _GRAM = 32
 #: Bytes of segments indexed together; a batch ends with the first key at which it has as many.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 
 
 def byte_symbols(text: str) -> np.ndarray:
@@ -45,61 +45,69 @@ def byte_cutter(text: str) -> Callable[[int, int], bytes]:
     return lambda first, last: data[first:last]
 
 
-def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, bool]:
-    """The order of ``keys``, the rank of each, equal ones alike, and whether all differ."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    new = np.concatenate(([False], ordered[1:] != ordered[:-1]))
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(new)
-    return order, ranks, bool(new[1:].all())
-
-
 def _strings(content: bytes) -> Iterator[bytes]:
     return (content[i : i + WINDOW] for i in range(len(content) - WINDOW + 1))
 
 
 class RunLengthIndex:
-    """A run-compressed Burrows-Wheeler transform of segments, each ended by a separator of its own."""
+    """A run-compressed Burrows-Wheeler transform of segments, each ended by a separator."""
+
+    #: Two ranks and a position must fit into 63 bits.
+    MAX_BYTES = (1 << 21) - 1
 
     def __init__(self, segments: list[bytes], window: int):
         self.ends = np.cumsum([len(s) + 1 for s in segments]) - 1
-        text = np.frombuffer(b"\0".join(segments) + b"\0", np.uint8).astype(np.int64) + len(segments)
-        text[self.ends] = np.arange(len(segments))
+        text = np.frombuffer(b"\0".join(segments) + b"\0", np.uint8).astype(np.int64) + 1
+        text[self.ends] = 0
+        if len(text) > self.MAX_BYTES:
+            raise ValueError(f"an index holds at most {self.MAX_BYTES} bytes")
         rows, alike = self._sort_suffixes(text, window)
-        before = np.where(rows == 0, 0, text[rows - 1])
-        before[before < len(segments)] = 0
+        before = text[rows - 1]
         heads = np.flatnonzero(np.concatenate(([True], before[1:] != before[:-1])))
         lengths = np.diff(np.append(heads, len(rows)))
         by_symbol = np.argsort(before[heads], kind="stable")
         targets = np.empty(len(heads), np.int64)
         targets[by_symbol] = np.cumsum(lengths[by_symbol]) - lengths[by_symbol]
         self.run_heads, self.run_shifts = heads, targets - heads
+        self.separators = rows[: len(segments)]
         starts = np.flatnonzero(~alike)
-        sizes = np.diff(np.append(starts, len(rows)))
-        earliest = np.minimum.reduceat(rows, starts)
-        self.shared_starts, self.shared_sizes = starts[sizes > 1], sizes[sizes > 1]
-        self.earliest = earliest[sizes > 1]
+        self.earliest = np.repeat(np.minimum.reduceat(rows, starts), np.diff(np.append(starts, len(rows))))
 
     @staticmethod
     def _sort_suffixes(text: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
         """Suffixes in order, and whether each shares ``window`` symbols with the one before it.
 
-        Each round sorts by as many neighbouring ranks as fit into one number.
+        The first round sorts by as many symbols as fit into a number beside the position.  Each
+        further one doubles their number and sorts only the rows that are still alike.
         """
-        size, length, ranks, unique = len(text), 1, text, False
-        known, ranks_known = length, ranks
-        while not unique:
-            bits = int(ranks.max() + 1).bit_length()
-            parts, packed = 63 // bits, ranks
-            for ahead in range(length, parts * length, length):
-                following = np.zeros(size, np.int64)
-                following[:-ahead] = ranks[ahead:] + 1
-                packed = packed << bits | following
-            order, ranks, unique = _ranks(packed)
-            length *= parts
+        size = len(text)
+        bits = size.bit_length()
+        order, ranks = np.arange(size), np.full(size + 1, -1)
+
+        def refine(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
+            packed = np.sort(keys << bits | order[rows])
+            at = order[rows] = packed & (1 << bits) - 1
+            packed >>= bits
+            alike = np.concatenate(([False], packed[1:] == packed[:-1]))
+            ranks[at] = np.maximum.accumulate(np.where(alike, 0, rows))
+            alike[:-1] |= alike[1:]
+            return rows[alike]
+
+        symbols = np.cumsum(np.bincount(text) > 0)[text]
+        symbol_bits = int(symbols.max()).bit_length()
+        length = min((63 - bits) // symbol_bits, window)
+        packed = symbols
+        for ahead in range(1, length):
+            packed = packed << symbol_bits
+            packed[:-ahead] |= symbols[ahead:]
+        rows = refine(np.arange(size), packed)
+        known, ranks_known = length, ranks.copy()
+        while len(rows):
+            at = order[rows]
+            rows = refine(rows, ranks[at] << bits | ranks[np.minimum(at + length, size)] + 1)
+            length *= 2
             if length <= window:
-                known, ranks_known = length, ranks
+                known, ranks_known = length, ranks.copy()
         alike = np.concatenate(([False], np.ones(size - 1, bool)))
         for ahead in (*range(0, window - known, known), window - known):
             part = ranks_known[np.minimum(order + ahead, size - 1)]
@@ -108,22 +116,18 @@ class RunLengthIndex:
 
     def repeats(self, window: int) -> np.ndarray:
         """Positions at which a string of ``window`` bytes begins that also begins earlier."""
-        found = []
-        if not len(self.earliest):
-            return np.zeros(0, np.int64)
-        left = np.diff(np.concatenate(([-1], self.ends))) - 1
-        row, at = np.arange(len(self.ends)), self.ends.copy()
-        step = 0
-        while len(row := row[left > step]):
-            at, left = at[left > step] - 1, left[left > step]
-            step += 1
+        found = [np.zeros(0, np.int64)]
+        sizes = np.diff(np.concatenate(([-1], self.ends))) - 1
+        left = sizes[np.searchsorted(self.ends, self.separators)]
+        row = np.argsort(-left, kind="stable")
+        at = self.separators[row]
+        longer = len(left) - np.cumsum(np.bincount(left))
+        for step, active in enumerate(longer[:-1].tolist(), 1):
+            row, at = row[:active], at[:active] - 1
             row = row + self.run_shifts[np.searchsorted(self.run_heads, row, "right") - 1]
             if step >= window:
-                near = np.maximum(np.searchsorted(self.shared_starts, row, "right") - 1, 0)
-                offset = row - self.shared_starts[near]
-                shared = (offset >= 0) & (offset < self.shared_sizes[near])
-                found.append(at[shared & (self.earliest[near] != at)])
-        return np.concatenate(found) if found else np.zeros(0, np.int64)
+                found.append(at[self.earliest[row] != at])
+        return np.concatenate(found)
 
 
 def _index_batch(batch: list[tuple[int, int, bytes]]) -> Iterator[tuple[int, int, int]]:
