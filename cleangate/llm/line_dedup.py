@@ -56,16 +56,18 @@ def _segment(length: Column, number: int) -> tuple[Column, Column]:
 
 
 def _probes() -> Iterator[tuple[int, int, int]]:
-    """Length difference, segment and move of every substring that can match a shorter line's segment.
+    """Length difference, segment and move of every substring that can match another line's segment.
 
-    With ``s`` segments before it, a matching segment needs to be looked for
-    only where at most ``s`` edits lie to its left and the others to its right.
+    A line's own segments are left out, as the index has them already.  With
+    ``s`` segments before it, a matching segment needs to be looked for only
+    where at most ``s`` edits lie to its left and the others to its right.
     """
     for shorter in range(MAX_EDITS + 1):
         for s in range(MAX_EDITS + 1):
             right = MAX_EDITS - s
             for move in range(max(-s, shorter - right), min(s, shorter + right) + 1):
-                yield shorter, s, move
+                if shorter or move:
+                    yield shorter, s, move
 
 
 def _key(line: Column, length: Column, number: int, move: int = 0) -> Column:
@@ -164,7 +166,7 @@ def near_earlier_lines(lines: DataFrame) -> DataFrame:
     settled = stored(settled, "settled-lines")
 
     open_ = placed.join(settled.withColumn("settled", F.lit(True)), "hash", "left")
-    probe, index = open_.where("not indexed").alias("a"), open_.where("indexed").alias("b")
+    probe, index = open_.alias("a"), open_.where("indexed").alias("b")
     a_later = F.col("a.first") > F.col("b.first")
     pairs = probe.join(
         index,
