@@ -201,8 +201,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     named n_lines or n_removed are replaced.
     """
     numbers = repeated_lines(docs)
-    keyed = docs.withColumns({"_doc": F.xxhash64("doc_id", "text"), "_lines": F.split("text", "\n")})
+    keyed = docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
     joined = keyed.join(numbers.withColumnsRenamed({"doc": "_doc", "repeated": "_repeated"}), "_doc", "left")
+    joined = joined.withColumn("_lines", F.split("text", "\n"))
     all_numbers = F.sequence(F.lit(0), F.size("_lines") - 1)
     kept = F.transform(F.array_except(all_numbers, F.col("_repeated")), lambda i: F.get("_lines", i))
     text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
