@@ -40,11 +40,13 @@ def document_lines(docs: DataFrame) -> DataFrame:
     ``place`` orders lines by document id and line number in one number, which Spark can
     aggregate in a hash table.  Null ids come first.
     """
-    lines = docs.select(
+    # Selected first, so that a text is hashed once and not again for each of its lines.
+    hashed = docs.select(
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_BEFORE_ALL)).cast("decimal(20,0)").alias("id"),
         F.xxhash64("doc_id", "text").alias("doc"),
-        F.posexplode(F.split("text", "\n")).alias("number", "line"),
+        "text",
     )
+    lines = hashed.select("id", "doc", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     place = F.col("id") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("number").cast("decimal(10,0)")
     return lines.where(F.translate("line", _BLANKS, "") != "").select("doc", "number", "line", place.alias("place"))
 
