@@ -1,6 +1,6 @@
 """Streaming jobs over the raw employee table, run until it is fully consumed.
 
-Each job streams ``raw_employees`` (a few files per micro-batch), keeps its
+Each job streams ``raw_employees`` (in micro-batches of bounded size), keeps its
 checkpoint and micro-batch outputs in a fresh folder under the shared
 checkpoint folder unless one is given, and returns the settled result.
 """
@@ -17,11 +17,14 @@ from cleangate.sources.tables import read_table
 from cleangate.streaming import jobs
 from cleangate.streaming.sources import table_stream
 
+# Size of the files that one micro-batch takes; a single larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
 
 def _setup(spark: SparkSession, tables_dir: str):
     rules = RuleSet.from_table(read_table(spark, tables_dir, "column_rules"), SHIPPED_RULE_SET)
     policy = Policy.from_table(read_table(spark, tables_dir, "token_lists"))
-    return table_stream(spark, tables_dir, "raw_employees", max_files_per_trigger=1), rules, policy
+    return table_stream(spark, tables_dir, "raw_employees", max_bytes_per_trigger=BATCH_BYTES), rules, policy
 
 
 def streaming_error_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

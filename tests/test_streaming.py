@@ -18,6 +18,8 @@ from cleangate.plans.inputs import SHIPPED_RULE_SET, EmployeeInputs
 from cleangate.rules import Policy, RuleSet
 from cleangate.sources.tables import read_table
 from cleangate.streaming import jobs
+from cleangate.streaming.batches import run_batches
+from cleangate.streaming.sources import table_stream
 from tests.oracle import rows_of
 
 
@@ -124,3 +126,19 @@ def test_registered_staged_gate_matches_gated_load(spark, odd):
         inputs.raw.select("file_id").distinct(), "file_id"
     ).select("file_id", "passed", "reason", "column_name", "violations")
     assert rows_of(streams.streaming_staged_gate(spark, odd).collect()) == rows_of(expected.collect())
+
+
+def _batch_sizes(stream, state):
+    """Rows of each micro-batch until all is read."""
+    sizes = []
+    run_batches(stream, lambda batch, _: sizes.append(batch.count()), state)
+    return sizes
+
+
+def test_small_files_share_a_batch(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    spark.range(60).repartition(6).write.parquet(f"{base}/numbers.parquet")
+    shared = table_stream(spark, base, "numbers", max_bytes_per_trigger=streams.BATCH_BYTES)
+    assert _batch_sizes(shared, f"{base}/shared") == [60]
+    alone = table_stream(spark, base, "numbers", max_bytes_per_trigger=1)
+    assert _batch_sizes(alone, f"{base}/alone") == [10] * 6
