@@ -166,7 +166,7 @@ def inbox_load(
     rules: RuleSet,
     policy: Policy,
     state_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Gate and publish each CSV file as it lands in ``landing_dir``.
 
@@ -174,9 +174,11 @@ def inbox_load(
     stream (paths only; contents are not read by the listing) tells which
     files are new; each micro-batch reads exactly those files with the CSV
     reader, normalizes, gates every file on its own and publishes the
-    passing ones.  The checkpoint records which files were processed, and a
-    batch that was published just before a stop is known by its commit, so a
-    restart neither repeats nor skips a file.
+    passing ones.  Files that wait together share a batch, up to
+    ``files_per_trigger``, so a backlog does not cost a batch per file.  The
+    checkpoint records which files were processed, and a batch that was
+    published just before a stop is known by its commit, so a restart neither
+    repeats nor skips a file.
     """
     listing_schema = T.StructType(
         [

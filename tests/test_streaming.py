@@ -142,3 +142,18 @@ def test_small_files_share_a_batch(spark):
     assert _batch_sizes(shared, f"{base}/shared") == [60]
     alone = table_stream(spark, base, "numbers", max_bytes_per_trigger=1)
     assert _batch_sizes(alone, f"{base}/alone") == [10] * 6
+
+
+def test_waiting_inbox_files_share_a_batch_and_are_gated_alone(spark):
+    """Made-up deliveries: one sound file, one with a repeated row."""
+    base = tempfile.mkdtemp(prefix="run-")
+    header = "Education,JoiningYear,City,PaymentTier,Age,Gender,EverBenched,ExperienceInCurrentDomain,LeaveOrNot"
+    row = "Masters,2016,Lima,3,31,Male,No,2,0"
+    for file_id, lines in ((1, [header, row]), (2, [header, row, row])):
+        os.makedirs(f"{base}/landing/file_id={file_id}")
+        with open(f"{base}/landing/file_id={file_id}/part.csv", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    verdicts = jobs.inbox_load(spark, f"{base}/landing", RuleSet.employee_default(), Policy(), f"{base}/state")
+    rows = verdicts.orderBy("file_id").collect()
+    assert [(r["file_id"], r["reason"], r["rows_published"]) for r in rows] == [(1, "ok", 1), (2, "duplicates", 0)]
+    assert len({r["version"] for r in rows}) == 1
