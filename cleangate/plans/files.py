@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cleangate.plans.inputs import NORMALIZED_EMPLOYEES_SQL, EmployeeInputs
 from cleangate.plans.quality import staged_files
 from cleangate.rules import EMPLOYEE_COLUMNS, quote
+from cleangate.session import ensure_checkpoint_dir
 from cleangate.sources.tables import read_table
 
 
@@ -153,21 +154,21 @@ def declared_count_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _fingerprint(elements: DataFrame, element_cols: list[str]) -> DataFrame:
+def _fingerprint(records: DataFrame, element_cols: list[str]) -> DataFrame:
     """An order-free fingerprint of each file's set of distinct elements.
 
-    Two independent 64-bit hashes are summed exactly (as decimals) together
-    with the element count; equal sets always get equal fingerprints.
+    Two independent 64-bit hashes stand for an element, so only they are
+    shuffled.  They are summed exactly (as decimals) together with the element
+    count; equal sets always get equal fingerprints.
     """
     # Hashes pass over NULLs, so which values are NULL is hashed too.
     cols = [F.col(quote(c)) for c in element_cols]
     cols += [c.isNull() for c in cols]
-    h1 = F.xxhash64(F.lit("cleangate-content-1"), *cols).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit("cleangate-content-2"), *cols).cast("decimal(38,0)")
-    return elements.groupBy("file_id").agg(
+    hashes = [F.xxhash64(F.lit(f"cleangate-content-{i}"), *cols).alias(f"h{i}") for i in (1, 2)]
+    return records.select("file_id", *hashes).distinct().groupBy("file_id").agg(
         F.count(F.lit(1)).alias("elements"),
-        F.sum(h1).alias("h1"),
-        F.sum(h2).alias("h2"),
+        F.sum(F.col("h1").cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.col("h2").cast("decimal(38,0)")).alias("h2"),
     )
 
 
@@ -180,7 +181,7 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     inputs = EmployeeInputs.load(spark, tables_dir)
     element_cols = ["line_no", *inputs.columns]
-    elements = inputs.raw.select("file_id", *[quote(c) for c in element_cols]).dropDuplicates()
+    elements = inputs.raw.select("file_id", *[quote(c) for c in element_cols])
     prints = _fingerprint(elements, element_cols)
     files = staged_files(inputs).select("file_id", "file_name", "delivered_at")
     keyed = prints.join(files, "file_id")
@@ -192,10 +193,17 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("delivered_at") > F.col("original_delivered_at"))
         .select("file_id", "original_file_id", "elements", (F.col("file_name") == F.col("original_name")).alias("same_name"))
     )
+    ensure_checkpoint_dir(spark)
+    candidates = candidates.checkpoint()
     # Exact check: every element of the candidate is present in the original.
     # Raw values may be NULL, and a NULL matches a NULL (null-safe keys).
-    cand_elems = elements.join(candidates.select("file_id", "original_file_id"), "file_id").alias("c")
-    orig_elems = elements.withColumnRenamed("file_id", "original_file_id").alias("o")
+    # Only records of these files are read again, in full.
+    pairs = F.broadcast(candidates.select("file_id", "original_file_id"))
+    cand_elems = elements.join(pairs, "file_id").distinct().alias("c")
+    originals = F.broadcast(candidates.select("original_file_id").distinct())
+    orig_elems = elements.withColumnRenamed("file_id", "original_file_id").join(
+        originals, "original_file_id", "left_semi"
+    ).alias("o")
     same = F.col("c.original_file_id") == F.col("o.original_file_id")
     for c in element_cols:
         same = same & F.col(f"c.{quote(c)}").eqNullSafe(F.col(f"o.{quote(c)}"))
