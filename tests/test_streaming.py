@@ -137,7 +137,7 @@ def _batch_sizes(stream, state):
 
 def test_small_files_share_a_batch(spark):
     base = tempfile.mkdtemp(prefix="run-")
-    spark.range(60).repartition(6).write.parquet(f"{base}/numbers.parquet")
+    spark.range(0, 60, 1, 6).write.parquet(f"{base}/numbers.parquet")
     shared = table_stream(spark, base, "numbers", max_bytes_per_trigger=streams.BATCH_BYTES)
     assert _batch_sizes(shared, f"{base}/shared") == [60]
     alone = table_stream(spark, base, "numbers", max_bytes_per_trigger=1)
