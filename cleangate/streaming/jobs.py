@@ -92,10 +92,11 @@ def staged_gate(records: DataFrame, rules: RuleSet, policy: Policy, state_dir: s
     counts_dir = f"{state_dir}/row-counts"
 
     def count_rows(batch: DataFrame, batch_id: int) -> None:
-        # The rules run once per different raw row, after the shuffle.
-        distinct = batch.groupBy("file_id", *[quote(c) for c in raw_cols]).agg(F.count(F.lit(1)).alias("__n"))
-        normalized = normalize_table(distinct, rules, policy, keep=("file_id", "__n"))
-        write_batch(normalized, counts_dir, batch_id)
+        # The rules run before the rows are grouped: above the aggregate, each cleaned
+        # value would be worked out again wherever its rule mentions it.
+        normalized = normalize_table(batch, rules, policy, keep=("file_id",))
+        counts = normalized.groupBy("file_id", *[quote(c) for c in cols]).agg(F.count(F.lit(1)).alias("__n"))
+        write_batch(counts.select("file_id", "__n", *[quote(c) for c in cols]), counts_dir, batch_id)
 
     run_batches(records.drop("line_no"), count_rows, f"{state_dir}/checkpoint")
     schema = T.StructType(
