@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cleangate.functions.normalize import positive_int_digits
-from cleangate.operators.profile import unpivot_cells
+from cleangate.operators.profile import distinct_values, unpivot_cells
 from cleangate.operators.topk import top_k_per_group
 from cleangate.plans.inputs import (
     NORMALIZED_EMPLOYEES_SQL,
@@ -31,20 +31,7 @@ def distinct_raw_values(inputs: EmployeeInputs, kind: str | None = None) -> Data
     runs once per distinct value instead of once per cell.
     """
     rules = [r for r in inputs.rules.applied_to(inputs.columns) if kind is None or r.kind == kind]
-    counts = (
-        unpivot_cells(inputs.raw, [r.column for r in rules], value_name="raw_value")
-        .groupBy("column_name", "raw_value")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("cells"))
-    )
-    normalized = F.lit(None).cast("string")
-    for r in reversed(rules):
-        normalized = F.when(
-            F.col("column_name") == F.lit(r.column), r.expression(inputs.policy, F.col("raw_value"))
-        ).otherwise(normalized)
-    # Guarding on the count (always positive) ties the rules to the aggregate's
-    # output, so a filter on the normalized value stays above the aggregation
-    # instead of being pushed below it, where it would run on every cell.
-    return counts.withColumn("normalized", F.when(F.col("cells") > 0, normalized))
+    return distinct_values(inputs.raw, rules, inputs.policy)
 
 
 def invalid_value_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from cleangate.operators.gate import gate_profile, gate_verdict
 from cleangate.operators.normalize import normalize_table
+from cleangate.operators.profile import distinct_values
 from cleangate.operators.publish import gate_and_publish
 from cleangate.operators.versions import commits_of, read_commits
 from cleangate.rules import Policy, RuleSet, quote
@@ -42,13 +43,10 @@ def running_error_counts(
     out = f"{state_dir}/counts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        normalized = normalize_table(batch, rules, policy, keep=keep)
-        counts = normalized.agg(*[F.count_if(F.col(quote(c)) == s).alias(f"__e{i}") for i, c in enumerate(cols)])
-        entries = F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.col(f"__e{i}").cast("bigint").alias("error_count"))
-              for i, c in enumerate(cols)]
-        )
-        write_batch(counts.select(F.inline(entries)), out, batch_id)
+        # Equal values are counted first, so each rule runs once per different value.
+        values = distinct_values(batch, rules.applied_to(cols), policy)
+        errors = F.sum(F.when(F.col("normalized") == s, F.col("cells")).otherwise(0))
+        write_batch(values.groupBy("column_name").agg(errors.alias("error_count")), out, batch_id)
 
     run_batches(records, handle, f"{state_dir}/checkpoint")
     done = read_batches(records.sparkSession, out, COUNTS_SCHEMA).groupBy("column_name").agg(

@@ -11,6 +11,12 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _below_value_counts(plan):
+    """The part of a plan that runs for every cell, before equal values are counted."""
+    assert "Aggregate [column_name" in plan
+    return plan[plan.rindex("Aggregate [column_name") :].split("\n", 1)[1]
+
+
 def _batch_plans(spark, tables, monkeypatch, job, state_dir):
     plans = []
     write = jobs.write_batch
@@ -26,6 +32,12 @@ def _batch_plans(spark, tables, monkeypatch, job, state_dir):
     return plans
 
 
+def test_streamed_error_counts_run_rules_after_counting_values(spark, sf0001, monkeypatch, tmp_path):
+    for plan in _batch_plans(spark, sf0001, monkeypatch, jobs.running_error_counts, tmp_path):
+        assert "regexp_replace" in plan
+        assert "regexp_replace" not in _below_value_counts(plan)
+
+
 def test_streamed_gate_keeps_rules_out_of_the_aggregate(spark, sf0001, monkeypatch, tmp_path):
     for plan in _batch_plans(spark, sf0001, monkeypatch, jobs.staged_gate, tmp_path):
         aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
