@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cleangate.operators.profile import unpivot_cells
 from cleangate.plans.inputs import EmployeeInputs
+from cleangate.plans.values import distinct_raw_values
 from cleangate.rules import quote
 
 # Relative standard deviation of the distinct-count sketches (1%), well
@@ -25,21 +26,12 @@ QUANTILE_ACCURACY = 10000
 def approx_distinct_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct values per column, raw (non-NULL) and normalized.
 
-    Cells are unpivoted into (column, raw value, normalized value) rows and
-    each column group keeps two sketches, so the aggregation buffer stays
-    small however many columns the table has, and partial sketches merge
-    map-side.
+    A sketch depends only on which values it has seen, so equal raw values are
+    brought together first and each rule runs once per different value.  Each
+    column group keeps two sketches, so the aggregation buffer stays small
+    however many columns the table has, and partial sketches merge map-side.
     """
-    inputs = EmployeeInputs.load(spark, tables_dir)
-    rules = {r.column: r for r in inputs.rules.applied_to(inputs.columns)}
-    cols = [c for c in inputs.columns if c in rules]
-    cells = unpivot_cells(
-        inputs.raw,
-        cols,
-        value_name="raw_value",
-        extra={"normalized": lambda c: rules[c].expression(inputs.policy)},
-    )
-    return cells.groupBy("column_name").agg(
+    return distinct_raw_values(EmployeeInputs.load(spark, tables_dir)).groupBy("column_name").agg(
         F.approx_count_distinct("raw_value", DISTINCT_RSD).cast("double").alias("raw_distinct_approx"),
         F.approx_count_distinct("normalized", DISTINCT_RSD).cast("double").alias("normalized_distinct_approx"),
     )

@@ -1,5 +1,6 @@
 """Rules run once per different value, and shuffles carry no more than they need."""
 
+from cleangate.plans import approx
 from cleangate.plans.inputs import SHIPPED_RULE_SET
 from cleangate.rules import Policy, RuleSet
 from cleangate.sources.tables import read_table
@@ -32,6 +33,12 @@ def _batch_plans(spark, tables, monkeypatch, job, state_dir):
     return plans
 
 
+def test_distinct_estimates_run_rules_after_counting_values(spark, sf0001):
+    plan = _plan(approx.approx_distinct_per_column(spark, sf0001))
+    assert "regexp_replace" in plan
+    assert "regexp_replace" not in _below_value_counts(plan)
+
+
 def test_streamed_error_counts_run_rules_after_counting_values(spark, sf0001, monkeypatch, tmp_path):
     for plan in _batch_plans(spark, sf0001, monkeypatch, jobs.running_error_counts, tmp_path):
         assert "regexp_replace" in plan
