@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleangate.functions.text import is_null_like
@@ -200,22 +200,26 @@ def dead_columns_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _content_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of ``columns``; hashing skips NULLs, so which of them are NULL is hashed too."""
+    values = [F.col(quote(c)) for c in columns]
+    return F.xxhash64(*values, *[v.isNull() for v in values])
+
+
 def cleaning_created_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, how many distinct raw records normalization merges together.
 
-    Distinct raw rows are found first (with their multiplicity); the rules
-    then run on those distinct rows only (normalization is a per-row
-    function), and grouping the normalized rows once more gives, per file,
-    the row count, the distinct raw rows and the distinct normalized rows in
-    a single pass over the records.
+    Each record is normalized in the scan and keeps a hash of its raw values,
+    which tells the raw variants of one normalized row apart.  Grouping by both,
+    then by the normalized row, gives per file the row count, the distinct raw
+    rows and the distinct normalized rows in a single pass over the records.
     """
     inputs = EmployeeInputs.load(spark, tables_dir)
-    distinct_raw = inputs.raw.groupBy("file_id", *[quote(c) for c in inputs.columns]).agg(
-        F.count(F.lit(1)).alias("w")
-    )
-    norm_cols = inputs.normalized_columns()
-    normalized = normalize_table(distinct_raw, inputs.rules, inputs.policy, keep=("file_id", "w"))
-    merged = normalized.groupBy("file_id", *[quote(c) for c in norm_cols]).agg(
+    norm_cols = [quote(c) for c in inputs.normalized_columns()]
+    hashed = inputs.raw.withColumn("_raw", _content_hash(inputs.columns)).drop("line_no")
+    normalized = normalize_table(hashed, inputs.rules, inputs.policy, keep=("file_id", "_raw"))
+    variants = normalized.groupBy("file_id", *norm_cols, "_raw").agg(F.count(F.lit(1)).alias("w"))
+    merged = variants.groupBy("file_id", *norm_cols).agg(
         F.sum("w").alias("rows"), F.count(F.lit(1)).alias("raw_variants")
     )
     return (
@@ -235,11 +239,8 @@ def exact_repeated_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     Only the record's keys and a 64-bit hash of its other columns are shuffled.
     """
     inputs = EmployeeInputs.load(spark, tables_dir)
-    attributes = [F.col(quote(c)) for c in inputs.columns]
-    # Hashing skips NULLs, so which columns are NULL is hashed too.
-    content = F.xxhash64(*attributes, *[c.isNull() for c in attributes]).alias("_content")
     return (
-        inputs.raw.select(*RECORD_KEYS, content)
+        inputs.raw.select(*RECORD_KEYS, _content_hash(inputs.columns).alias("_content"))
         .groupBy(*RECORD_KEYS, "_content")
         .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
         .where(F.col("copies") > 1)

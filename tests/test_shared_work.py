@@ -51,6 +51,12 @@ def test_streamed_gate_keeps_rules_out_of_the_aggregate(spark, sf0001, monkeypat
         assert aggregates and not any("regexp_replace" in line for line in aggregates)
 
 
+def test_merged_records_keep_rules_out_of_the_aggregate(spark, sf0001):
+    plan = _plan(quality.cleaning_created_duplicates(spark, sf0001))
+    aggregates = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert aggregates and not any("regexp_replace" in line for line in aggregates)
+
+
 def test_repeated_records_are_equal_in_every_column(spark, tmp_path, sf0001):
     """NULLs count as equal, and the same value in another column is a difference."""
     for name in ("column_rules", "token_lists"):
