@@ -1,5 +1,6 @@
 """Rules run once per different value, and shuffles carry no more than they need."""
 
+from cleangate.operators.gate import gate_profile
 from cleangate.plans import approx, quality
 from cleangate.plans.inputs import SHIPPED_RULE_SET
 from cleangate.rules import EMPLOYEE_COLUMNS, Policy, RuleSet
@@ -69,3 +70,17 @@ def test_repeated_records_are_equal_in_every_column(spark, tmp_path, sf0001):
     assert [tuple(r) for r in found.collect()] == [(1, 1, 3)]
     grouped = [line for line in _plan(found).splitlines() if "Aggregate [" in line]
     assert grouped and not any(c in line for line in grouped for c in EMPLOYEE_COLUMNS)
+
+
+def test_gate_profile_groups_rows_without_their_values(spark):
+    """Rows with the same values in other places, or NULL for a null-like token, stay different."""
+    rows = [(1, None, "NA"), (1, "NA", None), (1, None, None), (1, None, None), (1, "ERROR", "x")]
+    profile = gate_profile(
+        spark.createDataFrame(rows, "file_id bigint, City string, Gender string"),
+        ["City", "Gender"],
+        Policy(null_like_tokens=("NA",)),
+        by=("file_id",),
+    )
+    assert [tuple(r) for r in profile.collect()] == [(1, 5, 4, 4, 1, 4, 0)]
+    grouped = [line for line in _plan(profile).splitlines() if "Aggregate [" in line]
+    assert grouped and not any(c in line for line in grouped for c in ("City", "Gender"))
