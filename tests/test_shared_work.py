@@ -2,7 +2,7 @@
 
 from cleangate.operators.gate import gate_profile
 from cleangate.plans import approx, quality
-from cleangate.plans.inputs import SHIPPED_RULE_SET
+from cleangate.plans.inputs import SHIPPED_RULE_SET, EmployeeInputs
 from cleangate.rules import EMPLOYEE_COLUMNS, Policy, RuleSet
 from cleangate.sources.tables import read_table
 from cleangate.streaming import jobs
@@ -84,3 +84,8 @@ def test_gate_profile_groups_rows_without_their_values(spark):
     assert [tuple(r) for r in profile.collect()] == [(1, 5, 4, 4, 1, 4, 0)]
     grouped = [line for line in _plan(profile).splitlines() if "Aggregate [" in line]
     assert grouped and not any(c in line for line in grouped for c in ("City", "Gender"))
+
+
+def test_file_verdicts_take_one_profile(spark, sf0001):
+    plan = _plan(quality.file_gate_verdicts(EmployeeInputs.load(spark, sf0001)))
+    assert len([line for line in plan.splitlines() if "- Join " in line]) == 1
